@@ -40,7 +40,6 @@ def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str =
     col = prefix.rstrip("=") or "batch"
     (rows.withColumnRenamed("_hour", col)
      .select("batch_start", "seq", "id", "raw_heat", "total_heat", col, "_part")
-     .hint("rebalance", col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(col, "_part").parquet(root))
 
