@@ -16,7 +16,7 @@ def messages(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     m = read_table(spark, data_dir, MESSAGES)
     if cols:
         m = m.select(*cols)
-    return spread(m, spark)
+    return spread(m, spark, key="seq")
 
 
 def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:

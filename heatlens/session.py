@@ -74,17 +74,19 @@ def materialize(spark: SparkSession, df, label: str):
     return spark.read.parquet(path)
 
 
-def spread(df, spark: SparkSession | None = None):
+def spread(df, spark: SparkSession | None = None, key: str | None = None):
     """Spread a coarse input over all cores before CPU-heavy per-row work.
 
     A table stored as a few large row groups scans as a few tasks; when the
-    scan has fewer partitions than the cluster has cores, rows are dealt
-    round-robin across ``defaultParallelism`` partitions.  Inputs that are
-    already split finer than that are left alone, so at scale this adds no
-    shuffle.
+    scan has fewer partitions than the cluster has cores, rows are hashed on
+    ``key`` (or dealt round-robin) across ``defaultParallelism`` partitions.
+    Hashing on the key a later de-duplication or aggregation groups by lets
+    that step reuse the partitioning instead of shuffling again.  Inputs
+    already split finer than the cores are left alone, so at scale this adds
+    no shuffle.
     """
     spark = spark or df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key else df.repartition(cores)
     return df

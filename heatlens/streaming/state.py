@@ -32,7 +32,9 @@ STATE_SCHEMA = T.StructType([
 ])
 
 # Columns carried through the state function; ``kind`` is 'v' for a valid
-# snapshot keyed by its id and 'r' for a rejected record keyed by its seq.
+# snapshot keyed by its id and 'r' for a rejected record, spread over
+# REJECT_BUCKETS keys by a hash of its seq and never given state.
+REJECT_BUCKETS = 1024
 CARRIED = (
     ("kind", T.StringType()), ("key", T.StringType()), ("seq", T.LongType()),
     ("arrival_ts", T.TimestampType()), ("value", T.StringType()), ("reason", T.StringType()),
@@ -73,11 +75,12 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 def keyed_for_state(classified: DataFrame) -> DataFrame:
     """Classified messages shaped for the state function: valid rows keyed by
-    id, rejected rows keyed by their own seq (no state kept for them)."""
+    id, rejected rows by a hash bucket of their seq (no state kept for them)."""
     valid = F.col("reason").isNull()
+    bucket = F.pmod(F.xxhash64("seq"), F.lit(REJECT_BUCKETS)).cast("string")
     return classified.select(
         F.when(valid, F.lit("v")).otherwise(F.lit("r")).alias("kind"),
-        F.when(valid, F.col("id")).otherwise(F.col("seq").cast("string")).alias("key"),
+        F.when(valid, F.col("id")).otherwise(bucket).alias("key"),
         "seq", "arrival_ts", F.when(~valid, F.col("value")).alias("value"), "reason",
         F.when(valid, F.col("id")).alias("id"),
         *[F.when(valid, F.col(c)).alias(c) for c in ("time", "title", "score", "awaiting", "watching", "seen")],
