@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
 
@@ -23,25 +24,38 @@ SPLIT = "_split"
 HOT = "_hot"
 
 
-def key_splits(df: DataFrame, key: str, order_col: str, rows_per_split: int) -> DataFrame:
-    """Add ``_split`` (0 for ordinary keys) and ``_hot`` to every row.
-
-    ``order_col`` must be numeric; splits are equal-width ranges of it, so the
-    split index never decreases along the key's order.
-    """
+def hot_keys(df: DataFrame, key: str, order_col: str, rows_per_split: int) -> list:
+    """Keys with more than ``rows_per_split`` rows, with their row count and
+    order range.  Counted with map-side partial aggregation; the list has at
+    most rows / rows_per_split entries, so it is safe to bring back."""
     order = F.col(order_col).cast("double")
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(order).alias("_lo"),
         F.max(order).alias("_hi"),
     )
-    hot = stats.filter(F.col("_n") > F.lit(rows_per_split)).select(
-        key,
-        F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_parts"),
-        "_lo",
-        "_hi",
-    )
-    joined = df.join(F.broadcast(hot), key, "left")
+    return stats.filter(F.col("_n") > F.lit(rows_per_split)).collect()
+
+
+def key_splits(df: DataFrame, key: str, order_col: str, rows_per_split: int,
+               hot: list | None = None) -> DataFrame:
+    """Add ``_split`` (0 for ordinary keys) and ``_hot`` to every row.
+
+    ``order_col`` must be numeric; splits are equal-width ranges of it, so the
+    split index never decreases along the key's order.
+    """
+    if hot is None:
+        hot = hot_keys(df, key, order_col, rows_per_split)
+    if not hot:
+        return df.withColumn(SPLIT, F.lit(0)).withColumn(HOT, F.lit(False))
+    key_type = df.schema[key].dataType
+    spark = df.sparkSession
+    table = spark.createDataFrame(
+        [(r[key], -(-int(r["_n"]) // rows_per_split), float(r["_lo"]), float(r["_hi"])) for r in hot],
+        T.StructType([T.StructField(key, key_type), T.StructField("_parts", T.IntegerType()),
+                      T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]))
+    order = F.col(order_col).cast("double")
+    joined = df.join(F.broadcast(table), key, "left")
     width = F.col("_hi") - F.col("_lo") + F.lit(1.0)
     idx = F.floor((order - F.col("_lo")) / width * F.col("_parts")).cast("int")
     return (joined
@@ -76,7 +90,8 @@ def sequence_columns(
     The order must be total within a key (end it with a unique column).
     """
     order_cols = list(order_cols)
-    x = key_splits(df, key, order_cols[0], rows_per_split)
+    hot = hot_keys(df, key, order_cols[0], rows_per_split)
+    x = key_splits(df, key, order_cols[0], rows_per_split, hot)
     w = Window.partitionBy(key, SPLIT).orderBy(*[F.col(c) for c in order_cols])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -97,6 +112,9 @@ def sequence_columns(
     if last_flag:
         x = x.withColumn("_w_last", F.lead(F.lit(True)).over(w).isNull())
 
+    if not hot:
+        return _finish_plain(x, previous, first, prior_max, running_sum, last_flag)
+
     # One row per (hot key, split): what the later splits need to know.
     tail_aggs: list[Column] = [F.count(F.lit(1)).alias("_t_n")]
     order_struct = F.struct(*[F.col(c) for c in order_cols])
@@ -140,3 +158,19 @@ def sequence_columns(
         out = out.withColumn("is_last", F.col("_w_last") & F.coalesce(F.col("_a_last_split"), F.lit(True)))
     helper = [c for c in out.columns if c.startswith(("_w_", "_a_", "_t_"))] + ["_rn", SPLIT, HOT]
     return out.drop(*helper)
+
+
+def _finish_plain(x: DataFrame, previous, first, prior_max, running_sum, last_flag) -> DataFrame:
+    """Without hot keys every key is one window partition; nothing crosses."""
+    out = x
+    for c in previous:
+        out = out.withColumnRenamed(f"_w_prev_{c}", f"prev_{c}")
+    for c in first:
+        out = out.withColumnRenamed(f"_w_first_{c}", f"first_{c}")
+    for c in prior_max:
+        out = out.withColumnRenamed(f"_w_pmax_{c}", f"prior_max_{c}")
+    for c in running_sum:
+        out = out.withColumnRenamed(f"_w_cum_{c}", f"cum_{c}")
+    if last_flag:
+        out = out.withColumnRenamed("_w_last", "is_last")
+    return out.drop("_rn", SPLIT, HOT)

@@ -32,8 +32,14 @@ SCORED_COLUMNS = ("seq", "id", "time", "raw_heat", "heat_delta", "decay", "total
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows with equal seq are one record delivered twice."""
-    return messages.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Rows with equal seq are one record delivered twice, identical in every
+    column, so a plain ``distinct`` removes the copies.  It plans as a hash
+    aggregate on all columns with map-side combining, where keeping the
+    first row per seq would need a sort-based aggregate over string buffers.
+    """
+    return messages.distinct()
 
 
 def parse_fields(messages: DataFrame) -> DataFrame:
