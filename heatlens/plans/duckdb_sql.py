@@ -401,3 +401,10 @@ SELECT id AS row_key, json_merge_patch('{{}}', json_object(
   'seen', CAST(seen AS VARCHAR), 'comment_count', CAST(comment_total AS VARCHAR),
   'total_heat', TRY_CAST(TRY_CAST(total_heat AS DECIMAL(38, 6)) AS VARCHAR)))::VARCHAR AS json
 FROM latest"""
+
+OFFSET_GAPS_SQL = """WITH o AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM snapshot_messages),
+p AS (SELECT topic, kafka_partition, kafka_offset,
+             lag(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS prev FROM o)
+SELECT topic, kafka_partition, prev + 1 AS first_missing, kafka_offset - 1 AS last_missing,
+       kafka_offset - prev - 1 AS missing
+FROM p WHERE kafka_offset - prev - 1 > 0"""

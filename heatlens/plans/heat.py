@@ -54,7 +54,7 @@ def top_heat_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_by_kind_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current heat summed by normalized catalogue kind and release year."""
     titles = read_table(spark, data_dir, "titles").select(
-        F.col("title_id").alias("id"), F.upper(F.trim(F.col("kind"))).alias("kind"), "year")
+        F.col("title_id").alias("id"), F.upper(F.regexp_replace("kind", r"(?U)^\s+|\s+$", "")).alias("kind"), "year")
     j = latest_heat(spark, data_dir).join(titles, "id", "left")
     return (j.groupBy("kind", "year")
             .agg(F.count(F.lit(1)).alias("titles"), F.sum("total_heat").alias("total_heat_sum"),

@@ -76,3 +76,17 @@ def malformed_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat store against fresh current heat: new, replaced or stale keys."""
     return K.reconcile(read_table(spark, data_dir, "heat_store"), latest_heat(spark, data_dir))
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of Kafka offsets missing between consumed records, per topic partition."""
+    from heatlens.operators.ingest import offset_gaps as gaps
+
+    return gaps(messages(spark, data_dir, "topic", "kafka_partition", "kafka_offset"))
+
+
+def arrival_delay_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: how long its valid snapshots took to arrive."""
+    from heatlens.operators.ingest import arrival_delay_by_title as delays
+
+    return delays(valid_table(spark, data_dir))

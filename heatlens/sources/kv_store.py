@@ -41,3 +41,10 @@ class KeyValueStore:
         """One row per row key: its most recent write."""
         latest = F.max_by(F.col("json"), F.col("batch"))
         return self.history().groupBy("row_key").agg(latest.alias("json"))
+
+    def compact_to(self, path: str) -> "KeyValueStore":
+        """Write the current rows as the starting rows of a new table at
+        ``path``, so reads no longer scan every batch's partition."""
+        fresh = KeyValueStore(self.spark, path)
+        fresh.initialize(self.current())
+        return fresh
