@@ -23,6 +23,12 @@ def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return read_message_stream(spark, table_path(data_dir, MESSAGES), max_files_per_trigger)
 
 
+def _cores(spark: SparkSession) -> int:
+    """A stored table replays as one task per file, so the stream jobs
+    spread its records over the cores before parsing."""
+    return spark.sparkContext.defaultParallelism
+
+
 def heat_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming upsert job over the message table, starting from the
     stored heat table; returns the resulting key-value table."""
@@ -30,14 +36,15 @@ def heat_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = J.HeatJobPaths(store=f"{work}/store", quarantine=f"{work}/quarantine", checkpoint=f"{work}/checkpoint")
     store = KeyValueStore(spark, paths.store)
     store.initialize(read_table(spark, data_dir, "heat_store").select("row_key", "json"))
-    J.run_heat_job(spark, message_stream(spark, data_dir), paths)
+    J.run_heat_job(spark, message_stream(spark, data_dir), paths, parse_partitions=_cores(spark))
     return store.current()
 
 
 def stream_scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stateful streaming scores, one row per valid distinct record."""
     work = new_work_dir(spark, "scored-stream")
-    out = run_scored_stream(spark, message_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    out = run_scored_stream(spark, message_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint",
+                            parse_partitions=_cores(spark))
     return out.drop("arrival_ts")
 
 
@@ -69,7 +76,8 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_batch_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored valid records written to one folder per arrival hour, read back."""
     work = new_work_dir(spark, "hour-folders")
-    return run_hour_folder_sink(spark, message_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return run_hour_folder_sink(spark, message_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint",
+                                parse_partitions=_cores(spark))
 
 
 def heat_stream_quarantine(spark: SparkSession, work: str) -> DataFrame:

@@ -54,12 +54,22 @@ def write_heat_batch(batch: DataFrame, batch_id: int, paths: HeatJobPaths, spark
         batch.unpersist()
 
 
+def spread_stream(messages: DataFrame, partitions: int | None) -> DataFrame:
+    """Hash a stream's records on seq over ``partitions`` before parsing.
+
+    A file source reading a few large files yields one task per file; a
+    Kafka source is already split by topic partition and needs none.
+    """
+    return messages.repartition(partitions, "seq") if partitions else messages
+
+
 def start_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths,
                    available_now: bool = True, processing_time: str | None = None,
-                   notice_rows: int = 10) -> StreamingQuery:
+                   notice_rows: int = 10, parse_partitions: int | None = None) -> StreamingQuery:
     """Start the job over a streaming DataFrame of messages (seq, value,
     arrival_ts), e.g. from Kafka or a folder of Parquet files."""
-    classified = S.classified_messages(messages.select("seq", "value", "arrival_ts"))
+    src = spread_stream(messages.select("seq", "value", "arrival_ts"), parse_partitions)
+    classified = S.classified_messages(src)
     scored = score_stream(classified)
     writer = (scored.writeStream
               .foreachBatch(lambda df, bid: write_heat_batch(df, bid, paths, spark, notice_rows))
@@ -68,9 +78,11 @@ def start_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths
     return writer.start()
 
 
-def run_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths, notice_rows: int = 10) -> None:
+def run_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths, notice_rows: int = 10,
+                 parse_partitions: int | None = None) -> None:
     """Process everything available now, then stop."""
-    q = start_heat_job(spark, messages, paths, available_now=True, notice_rows=notice_rows)
+    q = start_heat_job(spark, messages, paths, available_now=True, notice_rows=notice_rows,
+                       parse_partitions=parse_partitions)
     q.awaitTermination()
     if q.exception():
         raise q.exception()

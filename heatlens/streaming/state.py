@@ -34,7 +34,7 @@ STATE_SCHEMA = T.StructType([
 # Columns carried through the state function; ``kind`` is 'v' for a valid
 # snapshot keyed by its id and 'r' for a rejected record, spread over
 # REJECT_BUCKETS keys by a hash of its seq and never given state.
-REJECT_BUCKETS = 1024
+REJECT_BUCKETS = 32
 CARRIED = (
     ("kind", T.StringType()), ("key", T.StringType()), ("seq", T.LongType()),
     ("arrival_ts", T.TimestampType()), ("value", T.StringType()), ("reason", T.StringType()),
@@ -50,26 +50,28 @@ _COLS = [f.name for f in OUTPUT_SCHEMA.fields]
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
     if rows.empty:
         return
-    if rows["kind"].iloc[0] != "v":
-        rows["prev_raw_heat"] = None
-        rows["first_time"] = None
-        yield rows.drop_duplicates("seq")[_COLS]
+    rows = rows.sort_values("seq", kind="stable")
+    copies = rows["seq"].duplicated()
+    if copies.any():
+        rows = rows[~copies]
+    if rows["kind"].iat[0] != "v":
+        yield rows.assign(prev_raw_heat=None, first_time=None)[_COLS]
         return
-    rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
     if state.exists:
         first_time, last_raw, last_seq = state.get
-        rows = rows[rows["seq"] > last_seq]
+        rows = rows[rows["seq"].to_numpy() > last_seq]
         if rows.empty:
             return
     else:
-        first_time, last_raw = int(rows["time"].iloc[0]), None
-    prev = rows["raw_heat"].shift(1).astype("Int64")
-    prev.iloc[0] = pd.NA if last_raw is None else last_raw
+        first_time, last_raw = int(rows["time"].iat[0]), None
+    raw = rows["raw_heat"].to_numpy()
+    prev = pd.array([last_raw] + raw[:-1].tolist(), dtype="Int64")
     rows = rows.assign(prev_raw_heat=prev, first_time=first_time)
-    state.update((int(first_time), int(rows["raw_heat"].iloc[-1]), int(rows["seq"].iloc[-1])))
+    state.update((int(first_time), int(raw[-1]), int(rows["seq"].iat[-1])))
     yield rows[_COLS]
 
 
