@@ -50,8 +50,9 @@ def _fold_product(values):
 
 
 def wrapped_products(df: DataFrame, group_cols: list[str], value_cols: list[str],
-                     order_col: str = "seq", fan_in: int = 4096) -> DataFrame:
-    """32-bit wrapping products of each value column per group.
+                     order_col: str = "seq", fan_in: int = 4096, sum_cols: tuple[str, ...] = ()) -> DataFrame:
+    """32-bit wrapping products of each value column per group, plus plain
+    64-bit sums of ``sum_cols`` carried through the same passes.
 
     Multiplication mod 2^32 is associative and commutative, so it is folded
     as a tree: first over chunks of at most ``fan_in`` consecutive distinct
@@ -60,12 +61,19 @@ def wrapped_products(df: DataFrame, group_cols: list[str], value_cols: list[str]
     group size.
     """
     level = df.select(*group_cols, F.floor(F.col(order_col) / fan_in).alias("_c"),
-                      *[H.wrap_int32(F.col(v).cast("bigint")).alias(v) for v in value_cols])
+                      *[H.wrap_int32(F.col(v).cast("bigint")).alias(v) for v in value_cols],
+                      *[F.col(c).cast("bigint").alias(c) for c in sum_cols])
+
+    def fold(keys):
+        return level_agg(level.groupBy(*keys))
+
+    def level_agg(grouped):
+        return grouped.agg(*[_fold_product(F.collect_list(v)).alias(v) for v in value_cols],
+                           *[F.sum(c).alias(c) for c in sum_cols])
+
     for _ in range(2):
-        level = (level.groupBy(*group_cols, "_c")
-                 .agg(*[_fold_product(F.collect_list(v)).alias(v) for v in value_cols])
-                 .withColumn("_c", F.floor(F.col("_c") / fan_in)))
-    return level.groupBy(*group_cols).agg(*[_fold_product(F.collect_list(v)).alias(v) for v in value_cols])
+        level = fold([*group_cols, "_c"]).withColumn("_c", F.floor(F.col("_c") / fan_in))
+    return fold(group_cols)
 
 
 def batch_heat_product(scored: DataFrame) -> DataFrame:
@@ -80,12 +88,11 @@ def batch_heat_product(scored: DataFrame) -> DataFrame:
 
 
 def batch_total_heat(scored: DataFrame) -> DataFrame:
-    """Per batch: wrap(heat product + sum of heat deltas)."""
-    prod = batch_heat_product(scored)
-    deltas = with_batch(scored).groupBy(BATCH).agg(F.sum("heat_delta").alias("_d"))
-    return (prod.join(deltas, BATCH)
-            .select(BATCH, H.wrap_int32(F.col("heat_product").cast("bigint") + F.col("_d")).cast("int")
-                    .alias("total_heat")))
+    """Per batch: wrap(heat product + sum of heat deltas), in one pass."""
+    x = with_batch(scored).withColumn("_tdecay", H.truncated_decay(F.col("decay")))
+    p = wrapped_products(x, [BATCH], ["raw_heat", "_tdecay"], sum_cols=("heat_delta",))
+    product = H.wrap_int32(F.col("raw_heat") * F.col("_tdecay"))
+    return p.select(BATCH, H.wrap_int32(product + F.col("heat_delta")).cast("int").alias("total_heat"))
 
 
 def per_batch_latest(valid_distinct: DataFrame) -> DataFrame:

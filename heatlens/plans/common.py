@@ -29,9 +29,9 @@ def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid distinct snapshot scored, with arrival_ts, title and
-    ``is_last``; written once under the checkpoint directory."""
-    v = valid_table(spark, data_dir)
-    return materialize(spark, S.score(v), "scored")
+    ``is_last``.  Built over the written valid table, so reading it again
+    re-runs the scoring window but never the parse."""
+    return S.score(valid_table(spark, data_dir))
 
 
 def classified_table(spark: SparkSession, data_dir: str) -> DataFrame:
