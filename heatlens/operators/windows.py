@@ -26,34 +26,45 @@ def window_rows(valid_distinct: DataFrame, length: str = WINDOW_LENGTH, slide: s
         "window_start", "window_end", "seq", "id", "time")
 
 
+def windowed_agg(df: DataFrame, ts_col: str, keys: list[str], aggs: list, length: str = WINDOW_LENGTH,
+                 slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Aggregate per sliding window (and ``keys``).
+
+    Groups on the window of the event-time column itself, so on a stream
+    with a watermark on ``ts_col`` the aggregation runs in append mode and
+    its state is dropped once the watermark passes a window's end.
+    """
+    g = df.groupBy(F.window(F.col(ts_col), length, slide).alias("_w"), *keys).agg(*aggs)
+    rest = [c for c in g.columns if c != "_w"]
+    return g.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *rest)
+
+
 def window_counts(per_seq: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window: distinct messages and how many are valid.  ``per_seq`` has
     one row per distinct seq with arrival_ts and a boolean ``is_valid``."""
-    return (sliding(per_seq, "arrival_ts", length, slide)
-            .groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.col("is_valid").cast("bigint")).alias("valid")))
+    return windowed_agg(per_seq, "arrival_ts", [],
+                        [F.count(F.lit(1)).alias("messages"), F.sum(F.col("is_valid").cast("bigint")).alias("valid")],
+                        length, slide)
 
 
 def window_heat_sum(valid_distinct: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    return (sliding(valid_distinct, "arrival_ts", length, slide)
-            .groupBy("window_start", "window_end")
-            .agg(F.sum("raw_heat").alias("raw_heat_sum"), F.max("raw_heat").alias("max_raw_heat")))
+    return windowed_agg(valid_distinct, "arrival_ts", [],
+                        [F.sum("raw_heat").alias("raw_heat_sum"), F.max("raw_heat").alias("max_raw_heat")],
+                        length, slide)
 
 
 def window_heat_by_title(scored: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window and id: the sum of heat deltas (scored over the whole
     input, not per window) and the message count."""
-    return (sliding(scored, "arrival_ts", length, slide)
-            .groupBy("window_start", "window_end", "id")
-            .agg(F.sum("heat_delta").alias("heat_gain"), F.count(F.lit(1)).alias("messages")))
+    return windowed_agg(scored, "arrival_ts", ["id"],
+                        [F.sum("heat_delta").alias("heat_gain"), F.count(F.lit(1)).alias("messages")],
+                        length, slide)
 
 
 def window_value_counts(df: DataFrame, ts_col: str, value_col: str, out: str = "n",
                         length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window and exact value (null is a value): row count."""
-    return (sliding(df, ts_col, length, slide)
-            .groupBy("window_start", "window_end", value_col)
-            .agg(F.count(F.lit(1)).alias(out)))
+    return windowed_agg(df, ts_col, [value_col], [F.count(F.lit(1)).alias(out)], length, slide)
 
 
 def session_starts(valid: DataFrame, gap_seconds: int = 1800,

@@ -53,15 +53,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+_CREATED: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    _CREATED.append(path)
     return path
 
 
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders this process created with ``new_work_dir``.
+
+    DataFrames read from those folders stop working, so call this only when
+    their results are no longer needed.  Returns how many were removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        p = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed
+
+
 def materialize(spark: SparkSession, df, label: str):
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
