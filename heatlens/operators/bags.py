@@ -87,3 +87,14 @@ def tag_bags(user_tags: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFr
     left = user_tags.select(F.col("tag"))
     right = titles.select(F.explode("tags").alias("tag"))
     return left, right
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """Number of rows, as a one-row DataFrame (partial counts per partition)."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def take_first(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """The first ``n`` rows in input order, given by ``order`` (for example
+    a line position); a bare limit would not be deterministic."""
+    return df.orderBy(*[F.col(c).asc() for c in order]).limit(n)

@@ -21,6 +21,12 @@ def sliding(df: DataFrame, ts_col: str, length: str = WINDOW_LENGTH, slide: str
     return df.select(w.start.alias("window_start"), w.end.alias("window_end"), "*")
 
 
+def tumbling(df: DataFrame, ts_col: str, length: str = "60 minutes") -> DataFrame:
+    """Each row with the start of its tumbling period (UTC-aligned), e.g.
+    the hourly batch of the streaming job or a 10-second check interval."""
+    return df.withColumn("period_start", F.window(F.col(ts_col), length).start)
+
+
 def window_rows(valid_distinct: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     return sliding(valid_distinct, "arrival_ts", length, slide).select(
         "window_start", "window_end", "seq", "id", "time")

@@ -64,3 +64,18 @@ def test_top_and_least_k(spark):
     assert [r.episodes for r in G.top_k(df, "episodes", 3).collect()] == [9, 9, 5]
     least = G.least_k(df.filter(F.col("episodes").isNotNull()), ["episodes", "title_id"], 2, ["title_id", "episodes"])
     assert [(r.rank, r.title_id) for r in least.collect()] == [(1, "t4"), (2, "t1")]
+
+
+def test_row_count_and_take_first(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "position long, line string")
+    assert G.row_count(df).first().n == 3
+    assert [r.line for r in G.take_first(df, 2, ["position"]).collect()] == ["a", "b"]
+
+
+def test_tumbling_periods(spark):
+    import datetime as dt
+    from heatlens.operators.windows import tumbling
+    ts = dt.datetime(2024, 3, 1, 10, 0, 25, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    row = tumbling(df, "ts", "10 seconds").first()
+    assert row.period_start.second == 20
