@@ -12,11 +12,21 @@ from heatlens.operators.sequence import DEFAULT_ROWS_PER_SPLIT, sequence_columns
 MONOTONE_COUNTERS = tuple(c for c in COUNTERS if c != "watching")
 
 
+def content_digest(value):
+    """SHA-256 of the message text with its length: equal for equal texts,
+    and 48 bytes to shuffle or keep in state instead of the whole text."""
+    return F.concat_ws(":", F.length(value).cast("string"), F.sha2(value, 256))
+
+
 def duplicate_deliveries(distinct: DataFrame) -> DataFrame:
     """Records repeating an earlier record's msg_key (nulls equal) and exact
-    value under a larger seq, with the first seq of that content."""
-    w = Window.partitionBy("msg_key", "value")
+    value under a larger seq, with the first seq of that content.
+
+    Texts are grouped by their SHA-256 digest, so the shuffle moves a
+    digest per record rather than the message text."""
+    w = Window.partitionBy("msg_key", "_digest")
     x = (distinct.filter(F.col("value").isNotNull())
+         .select("seq", "msg_key", content_digest(F.col("value")).alias("_digest"))
          .select("seq", F.min("seq").over(w).alias("original_seq")))
     return x.filter(F.col("seq") > F.col("original_seq"))
 
@@ -83,10 +93,10 @@ def unknown_snapshot_titles(valid_distinct: DataFrame, titles: DataFrame) -> Dat
 def json_key_coverage(objects: DataFrame) -> DataFrame:
     """Per top-level key of the JSON-object messages: how many messages have
     it and how many hold JSON null there.  ``objects`` has one row per
-    distinct seq with its ``value``."""
+    distinct seq with its ``value``.  The VARIANT parser refuses a message
+    that repeats a key, so each key counts at most once per message."""
     entries = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
-    kv = objects.select("seq", F.explode(entries).alias("key_name", "_v"))
-    per_msg = (kv.groupBy("seq", "key_name")
-               .agg(F.max(F.is_variant_null(F.col("_v")).cast("int")).alias("_null")))
-    return (per_msg.groupBy("key_name")
-            .agg(F.count(F.lit(1)).alias("present"), F.sum("_null").cast("bigint").alias("nulls")))
+    kv = objects.select(F.explode(entries).alias("key_name", "_v"))
+    return (kv.groupBy("key_name")
+            .agg(F.count(F.lit(1)).alias("present"),
+                 F.sum(F.is_variant_null(F.col("_v")).cast("bigint")).alias("nulls")))

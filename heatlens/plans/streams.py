@@ -26,7 +26,10 @@ def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
 def _cores(spark: SparkSession) -> int:
     """A stored table replays as one task per file, so the stream jobs
     spread its records over the cores before parsing."""
-    return spark.sparkContext.defaultParallelism
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
 
 
 def heat_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
+    try:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    except Exception:
+        jdir = None
+    if jdir is not None and jdir.isDefined():
         return jdir.get().rstrip("/")
     local = tempfile.mkdtemp(prefix="heatlens-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.sparkContext.setCheckpointDir(local)
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
@@ -108,7 +114,11 @@ def spread(df, spark: SparkSession | None = None, key: str | None = None):
     no shuffle.
     """
     spark = spark or df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if parts < cores:
         return df.repartition(cores, key) if key else df.repartition(cores)
     return df

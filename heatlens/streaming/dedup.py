@@ -3,7 +3,7 @@
 A record is dropped when an earlier record (smaller seq) has the same
 msg_key and the same value text (two nulls equal) and arrived at most
 ``horizon`` before it; the earlier record may itself have been dropped.
-State per (msg_key, value) holds the arrival times seen within the horizon
+State per (msg_key, SHA-256 digest of the value) holds the arrival times seen within the horizon
 and is removed by an event-time timeout once the watermark passes it, so
 what is remembered is bounded by one horizon of traffic.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from heatlens.operators.quality import content_digest
+
 STATE_SCHEMA = T.StructType([T.StructField("arrivals_us", T.ArrayType(T.LongType()))])
 OUTPUT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType())])
 
@@ -56,10 +58,10 @@ def drop_resent(messages: DataFrame, horizon_seconds: int = 3600, late_tolerance
     """
     from pyspark.sql import functions as F
 
-    x = (messages.select("seq", "msg_key", "value", "arrival_ts",
+    x = (messages.select("seq", "msg_key", content_digest(F.col("value")).alias("digest"), "arrival_ts",
                          F.unix_micros("arrival_ts").alias("arrival_us"))
          .withWatermark("arrival_ts", late_tolerance))
-    return x.groupBy("msg_key", "value").applyInPandasWithState(
+    return x.groupBy("msg_key", "digest").applyInPandasWithState(
         _dedup(horizon_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
