@@ -155,3 +155,12 @@ def test_message_parsed_once(spark):
     df = messages_df(spark, [(1, snapshot("A", 0, (1,) * 9), 0)])
     plan = S.valid_snapshots(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") + plan.count("JsonToStructs") == 1
+
+
+def test_unknown_title_keeps_null_last_title(spark):
+    from heatlens.operators.quality import unknown_snapshot_titles
+    titles = spark.createDataFrame([("B", "b")], "title_id string, name string")
+    df = messages_df(spark, [(1, snapshot("A", 0, (1,) * 9, title="old"), 0),
+                             (2, snapshot("A", 5, (1,) * 9, title=None), 0)])
+    row = unknown_snapshot_titles(S.valid_snapshots(df), titles).first()
+    assert (row.id, row.messages, row.first_seq, row.last_seq, row.last_title) == ("A", 2, 1, 2, None)

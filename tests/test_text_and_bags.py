@@ -33,7 +33,8 @@ def test_literal_case_sensitive_filters(spark):
 
 def test_log_levels_per_hour(spark):
     lines = ["24/03/01 10:15:00 INFO start", "24/03/01 10:59:59 WARN x", "\tat frame", "",
-             "24/03/01 11:00:00 ERROR", "24/13/01 11:00:00 INFO bad month", "24/03/01 11:00:00 info lower"]
+             "24/03/01 11:00:00 ERROR", "24/13/01 11:00:00 INFO bad month", "24/03/01 11:00:00 info lower",
+             "24/03/01 11:00:00 WARN\n"]
     df = spark.createDataFrame(list(enumerate(lines)), "position long, line string")
     got = {(r.hour.hour, r.level): r.n for r in X.log_level_counts(df).collect()}
     assert got == {(10, "INFO"): 1, (10, "WARN"): 1, (11, "ERROR"): 1}
