@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatlens.operators import snapshots as S
-from heatlens.session import materialize, spread
+from heatlens.session import is_coarse, materialize, spread
 from heatlens.sources.tables import read_table
 
 MESSAGES = "snapshot_messages"
@@ -22,9 +22,19 @@ def messages(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid distinct snapshots with raw_heat and arrival_ts, parsed once and
     written under the checkpoint directory, so the plans that read them
-    several times never parse a message twice."""
-    m = messages(spark, data_dir, "seq", "value", "arrival_ts")
-    return materialize(spark, S.distinct_records(S.valid_rows(m, extra=("arrival_ts",))), "valid")
+    several times never parse a message twice.
+
+    Copies are removed where it is cheapest: a coarse input is spread over
+    the cores by seq anyway, so its copies are dropped right there, in the
+    same partitions; a finely split input is parsed first and its narrower
+    typed rows are de-duplicated.
+    """
+    raw = read_table(spark, data_dir, MESSAGES).select("seq", "value", "arrival_ts")
+    if is_coarse(raw, spark):
+        rows = S.valid_rows(S.distinct_records(spread(raw, spark, key="seq")), extra=("arrival_ts",))
+    else:
+        rows = S.distinct_records(S.valid_rows(raw, extra=("arrival_ts",)))
+    return materialize(spark, rows, "valid")
 
 
 def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,15 @@ def materialize(spark: SparkSession, df, label: str):
     return spark.read.parquet(path)
 
 
+def is_coarse(df, spark: SparkSession | None = None) -> bool:
+    """True when ``df`` scans as fewer partitions than the cluster has cores."""
+    spark = spark or df.sparkSession
+    try:
+        return df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    except Exception:
+        return False
+
+
 def spread(df, spark: SparkSession | None = None, key: str | None = None):
     """Spread a coarse input over all cores before CPU-heavy per-row work.
 
