@@ -26,7 +26,7 @@ def messages_df(spark, rows):
     return spark.createDataFrame(out, MESSAGE_SCHEMA)
 
 
-# The eight snapshot messages of the reference scenario: (batch, seq, id, t, counters).
+# A worked scenario of eight made-up snapshot messages: (batch, seq, id, t, counters).
 SCENARIO = [
     (0, 1, "A", 0, (10, 5, 2, 3, 1, 4, 6, 2, 1)),
     (0, 2, "B", 60, (1, 1, 1, 1, 1, 1, 1, 1, 1)),
