@@ -41,8 +41,12 @@ def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str =
             .withColumn("_hour", utc_text(F.col("batch_start"), "yyyy-MM-dd'T'HH"))
             .withColumn("_part", F.lit(int(batch_id))))
     col = prefix.rstrip("=") or "batch"
+    # Range-partitioned on (hour, seq): each task holds a contiguous run of
+    # hours, so a replay spanning many hours writes about one file per hour,
+    # while one busy hour is still cut into balanced slices.
     (rows.withColumnRenamed("_hour", col)
      .select("batch_start", "seq", "id", "raw_heat", "total_heat", col, "_part")
+     .repartitionByRange("batch_start", "seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(col, "_part").parquet(root))
 
