@@ -32,8 +32,9 @@ def scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_heat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current heat per title: its last-arrived valid snapshot, scored."""
-    return scored_table(spark, data_dir).filter(F.col("is_last")).select(*S.LATEST_COLUMNS)
+    """Current heat per title: its last-arrived valid snapshot, scored from
+    per-title aggregates."""
+    return S.latest_scored(valid_table(spark, data_dir))
 
 
 def encode_heat_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def test_scoring_laws(spark, msgs, parts, split, copies):
             want = math.exp(-8 * (r.time - rs[0].time) / 864000)
             assert math.isclose(r.decay, want, rel_tol=1e-12)
     plain = {r.id: (r.seq, r.total_heat) for r in S.latest_heat(messages_df(spark, rows)).collect()}
+    valid = S.distinct_records(S.valid_rows(df))
+    by_agg = {r.id: (r.seq, r.total_heat) for r in S.latest_scored(valid).collect()}
+    assert by_agg.keys() == plain.keys()
+    for k in plain:
+        assert by_agg[k][0] == plain[k][0] and math.isclose(by_agg[k][1], plain[k][1], rel_tol=1e-12)
     split_run = {r.id: (r.seq, r.total_heat) for r in S.latest_heat(df, rows_per_split=split).collect()}
     assert plain.keys() == split_run.keys()
     for k in plain:
