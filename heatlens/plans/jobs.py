@@ -34,7 +34,7 @@ def heat_backfill(spark: SparkSession, message_df: DataFrame, store: DataFrame,
     valid = materialize(spark, S.distinct_records(
         classified.filter(F.col("reason").isNull()).drop("value", "reason", "is_object", "_id_is_string")
         .withColumn("raw_heat", raw_heat())), "valid")
-    latest = S.score(valid).filter(F.col("is_last")).select(*S.LATEST_COLUMNS)
+    latest = S.latest_scored(valid)
     merged = K.merge_records(store, S.encode_records(latest))
     merged.write.mode("overwrite").parquet(f"{out_dir}/table")
     return spark.read.parquet(f"{out_dir}/table")
