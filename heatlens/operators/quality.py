@@ -93,8 +93,9 @@ def unknown_snapshot_titles(valid_distinct: DataFrame, titles: DataFrame) -> Dat
 def json_key_coverage(objects: DataFrame) -> DataFrame:
     """Per top-level key of the JSON-object messages: how many messages have
     it and how many hold JSON null there.  ``objects`` has one row per
-    distinct seq with its ``value``.  The VARIANT parser refuses a message
-    that repeats a key, so each key counts at most once per message."""
+    distinct seq with its ``value``; values that do not parse as a JSON
+    object add nothing.  The VARIANT parser refuses a message that repeats a
+    key, so each key counts at most once per message."""
     entries = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
     kv = objects.select(F.explode(entries).alias("key_name", "_v"))
     return (kv.groupBy("key_name")
