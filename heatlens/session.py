@@ -21,6 +21,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, target_partition_mb: int = 256) -> dict:
+    """Settings for a large cluster reading many terabytes.
+
+    - Shuffles start at three partitions per core, and adaptive execution
+      merges them toward ``target_partition_mb`` and splits skewed ones.
+    - File splits of the same size keep each scan task's input bounded.
+    - Streaming state lives in RocksDB on local disk rather than on the JVM
+      heap, since every title keeps its state forever.
+    """
+    size = f"{target_partition_mb}m"
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_mb) + "m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "heatlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""

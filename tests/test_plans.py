@@ -70,3 +70,11 @@ def test_work_dirs_are_removed(spark):
     assert os.path.isdir(path.replace("file:", ""))
     assert remove_work_dirs(spark) >= 1
     assert not os.path.exists(path.replace("file:", ""))
+
+
+def test_cluster_settings_scale_with_cores():
+    from heatlens.session import cluster_conf
+    conf = cluster_conf(4000)
+    assert conf["spark.sql.shuffle.partitions"] == "12000"
+    assert conf["spark.sql.files.maxPartitionBytes"] == "256m"
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
