@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heatlens.functions.json_fields import looks_like_object
 from heatlens.functions.timecols import utc_day
+from heatlens.operators import ingest as I
 from heatlens.operators import quality as Q
 from heatlens.operators import snapshots as S
 from heatlens.operators import store as K
@@ -81,13 +82,9 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of Kafka offsets missing between consumed records, per topic partition."""
-    from heatlens.operators.ingest import offset_gaps as gaps
-
-    return gaps(messages(spark, data_dir, "topic", "kafka_partition", "kafka_offset"))
+    return I.offset_gaps(messages(spark, data_dir, "topic", "kafka_partition", "kafka_offset"))
 
 
 def arrival_delay_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title: how long its valid snapshots took to arrive."""
-    from heatlens.operators.ingest import arrival_delay_by_title as delays
-
-    return delays(valid_table(spark, data_dir))
+    return I.arrival_delay_by_title(valid_table(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatlens.functions.timecols import utc_hour_start
+from heatlens.functions.timecols import utc_hour_start, utc_text
 from heatlens.operators import snapshots as S
 from heatlens.streaming.heat_job import spread_stream
 from heatlens.streaming.state import score_stream
@@ -35,8 +35,6 @@ def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str =
     """Write a micro-batch of scored rows into one folder per UTC arrival
     hour, ``<root>/<prefix><yyyy-MM-ddTHH>``; inside it the micro-batch has
     its own sub-folder, so writing a batch again replaces only its files."""
-    from heatlens.functions.timecols import utc_text
-
     rows = (batch.withColumn("batch_start", utc_hour_start(F.col("arrival_ts")))
             .withColumn("_hour", utc_text(F.col("batch_start"), "yyyy-MM-dd'T'HH"))
             .withColumn("_part", F.lit(int(batch_id))))

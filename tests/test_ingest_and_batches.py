@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from heatlens.operators import batches as B
 from heatlens.operators.ingest import arrival_delay_by_title, offset_gaps

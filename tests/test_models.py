@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from heatlens.operators import models as M
 from heatlens.operators import snapshots as S

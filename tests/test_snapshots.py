@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from heatlens.operators import batches as B
 from heatlens.operators import snapshots as S
