@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.operators.sequence import DEFAULT_ROWS_PER_SPLIT, sequence_columns
+from heatlens.operators.sequence import DEFAULT_ROWS_PER_SPLIT, SPLIT, hot_keys, key_splits, sequence_columns
 
 WINDOW_LENGTH = "3 hours"
 WINDOW_SLIDE = "1 hour"
@@ -73,32 +73,39 @@ def window_value_counts(df: DataFrame, ts_col: str, value_col: str, out: str = "
     return windowed_agg(df, ts_col, [value_col], [F.count(F.lit(1)).alias(out)], length, slide)
 
 
-def session_starts(valid: DataFrame, gap_seconds: int = 1800,
-                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """Mark each valid distinct message that opens a new activity session of
-    its id: the first arrival, or one at least ``gap_seconds`` after the
-    previous arrival in arrival order."""
-    x = valid.select("id", "seq", F.unix_micros("arrival_ts").alias("_us"), "arrival_ts")
-    s = sequence_columns(x, "id", ["_us", "seq"], previous=["_us"], distinct_col="seq",
-                         rows_per_split=rows_per_split)
-    opens = F.col("prev__us").isNull() | (F.col("_us") - F.col("prev__us") >= F.lit(gap_seconds * 1_000_000))
-    return s.withColumn("_start_us", F.when(opens, F.col("_us")))
-
-
-def sessions(starts: DataFrame, gap_seconds: int = 1800,
-             rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """Sessions from marked rows: every row belongs to the latest session
-    start at or before it; session_end is the last arrival plus the gap."""
-    s = sequence_columns(starts, "id", ["_us", "seq"], prior_max=["_start_us"], rows_per_split=rows_per_split)
-    own = F.greatest(F.col("_start_us"), F.col("prior_max__start_us"))
-    return (s.withColumn("_session", own)
-            .groupBy("id", "_session")
-            .agg(F.min("arrival_ts").alias("session_start"),
-                 F.max("_us").alias("_last_us"),
-                 F.count(F.lit(1)).alias("messages"))
-            .select("id", "session_start",
-                    F.timestamp_micros(F.col("_last_us") + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
-                    "messages"))
+def activity_sessions(valid: DataFrame, gap_seconds: int = 1800,
+                      rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Session windows of each id's arrivals: a session grows while the next
+    arrival is less than ``gap_seconds`` after the previous one; it ends at
+    its last arrival plus the gap.  ``valid`` holds distinct rows.
+
+    Spark's ``session_window`` does the work.  A hot id is first cut into
+    ranges of arrival time, sessionized per range, and its range sessions
+    are then merged with a second ``session_window`` in which each session
+    is one event at its start whose gap is its length, so sessions that
+    overlap (the next range's first arrival less than a gap after this
+    range's last) join up.  That second pass sees sessions, not messages.
+    """
+    x = valid.select("id", "seq", "arrival_ts", F.unix_micros("arrival_ts").alias("_us"))
+    hot = hot_keys(x, "id", "_us", rows_per_split)
+    x = key_splits(x, "id", "_us", rows_per_split, hot)
+    # Spark joins an arrival exactly one gap after the previous one; a gap
+    # one microsecond short makes "less than the gap" exact at timestamp
+    # precision, and the microsecond is added back to each session's end.
+    gap = f"{int(gap_seconds) * 1_000_000 - 1} microseconds"
+    one_us = F.expr("INTERVAL 1 MICROSECOND")
+    per_range = (x.groupBy("id", SPLIT, F.session_window("arrival_ts", gap).alias("_w"))
+                 .agg(F.count(F.lit(1)).alias("messages"))
+                 .select("id", F.col("_w.start").alias("session_start"),
+                         (F.col("_w.end") + one_us).alias("session_end"), "messages"))
+    if not hot:
+        return per_range
+    length_us = F.unix_micros("session_end") - F.unix_micros("session_start") - F.lit(1)
+    dynamic_gap = F.concat(length_us.cast("string"), F.lit(" microseconds"))
+    merged = (per_range.groupBy("id", F.session_window("session_start", dynamic_gap).alias("_w"))
+              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                   F.sum("messages").alias("messages")))
+    return merged.select("id", "session_start", "session_end", "messages")
 
 
 def snapshot_gaps(valid: DataFrame, min_gap_seconds: int = 21600,

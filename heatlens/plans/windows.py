@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from heatlens.operators import windows as W
 from heatlens.plans.common import classified_table, scored_table, valid_table
-from heatlens.session import materialize
 from heatlens.sources.tables import read_table
 
 
@@ -42,8 +41,7 @@ def sliding_window_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title: bursts of arrivals separated by quiet gaps of 30 minutes."""
-    starts = materialize(spark, W.session_starts(valid_table(spark, data_dir), 1800), "session-starts")
-    return W.sessions(starts, 1800)
+    return W.activity_sessions(valid_table(spark, data_dir), 1800)
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

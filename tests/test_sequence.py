@@ -56,3 +56,29 @@ def test_hot_key_is_split(spark):
     split = key_splits(df, "k", "o", 100)
     parts = {r.k: r.n for r in split.groupBy("k").agg(F.count_distinct("_split").alias("n")).collect()}
     assert parts["hot"] == 10 and parts["cold"] == 1
+
+
+def test_sessions_with_hot_split_equal_plain(spark):
+    import datetime as dt
+    from heatlens.operators.windows import activity_sessions
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows, t = [], 0
+    for seq in range(400):
+        t += rnd.choice([60, 600, 1700, 1799, 1800, 1801, 5000])
+        rows.append(("hot" if seq % 4 else "cold", seq, base + dt.timedelta(seconds=t)))
+    df = spark.createDataFrame(rows, "id string, seq long, arrival_ts timestamp")
+    plain = sorted(map(tuple, activity_sessions(df, 1800).collect()))
+    split = sorted(map(tuple, activity_sessions(df, 1800, rows_per_split=20).collect()))
+    assert plain == split
+    brute = {}
+    for i, _, ts in sorted(rows, key=lambda r: (r[0], r[2])):
+        sess = brute.setdefault(i, [])
+        if sess and (ts - sess[-1][1]).total_seconds() < 1800:
+            sess[-1][1] = ts
+            sess[-1][2] += 1
+        else:
+            sess.append([ts, ts, 1])
+    want = sorted((i, a.replace(tzinfo=None), (b + dt.timedelta(seconds=1800)).replace(tzinfo=None), n)
+                  for i, ss in brute.items() for a, b, n in ss)
+    assert [(r[0], r[1], r[2], r[3]) for r in plain] == want
