@@ -7,13 +7,14 @@ from heatlens.operators import text as X
 
 
 def test_tokens_follow_single_space_rule(spark):
-    lines = ["a  b", " a", "a  ", "", "  ", "a\tb", "hello world", "hi"]
+    lines = ["a  b", " a", "a  ", "", "  ", "a\tb", "hello world", "hi", "x \u2028"]
     df = spark.createDataFrame(list(enumerate(lines)), "position long, line string")
     got = {}
     for r in X.tokenize_lines(df).collect():
         got.setdefault(r.position, []).append((r.token_index, r.token))
     toks = {p: [t for _, t in sorted(v)] for p, v in got.items()}
-    assert toks == {0: ["a", "", "b"], 1: ["", "a"], 2: ["a"], 3: [""], 5: ["a\tb"], 6: ["hello", "world"], 7: ["hi"]}
+    assert toks == {0: ["a", "", "b"], 1: ["", "a"], 2: ["a"], 3: [""], 5: ["a\tb"], 6: ["hello", "world"], 7: ["hi"],
+                    8: ["x", "\u2028"]}
 
 
 def test_word_count_and_top_words(spark):
