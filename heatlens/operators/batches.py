@@ -39,6 +39,19 @@ def batch_accounting(classified: DataFrame) -> DataFrame:
                     (F.col("messages") - F.col("valid")).alias("rejected"), "min_seq", "max_seq"))
 
 
+def batch_accounting_per_record(records: DataFrame) -> DataFrame:
+    """The same accounting from one row per distinct record that already
+    carries its copy count (``copies``) and ``reason``."""
+    return (with_batch(records).groupBy(BATCH)
+            .agg(F.sum("copies").alias("records"),
+                 F.count(F.lit(1)).alias("messages"),
+                 F.sum(F.col("reason").isNull().cast("bigint")).alias("valid"),
+                 F.min("seq").alias("min_seq"),
+                 F.max("seq").alias("max_seq"))
+            .select(BATCH, "records", "messages", "valid",
+                    (F.col("messages") - F.col("valid")).alias("rejected"), "min_seq", "max_seq"))
+
+
 def batch_comment_total(valid_distinct: DataFrame) -> DataFrame:
     """Per batch, short comments plus reviews over every valid message."""
     return (with_batch(valid_distinct).groupBy(BATCH)
