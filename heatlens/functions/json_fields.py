@@ -70,22 +70,6 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def parse_json_value(text: Column) -> Column:
-    """VARIANT of ``text``; null when it is null, empty or not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def field_text(parsed: Column, key: str) -> Column:
-    """A top-level field of a VARIANT as text: strings unchanged, numbers as
-    their digits, other values as JSON text; null when missing or null."""
-    return F.try_variant_get(parsed, f"$.{key}", "string")
-
-
-def field_type(parsed: Column, key: str) -> Column:
-    """JSON type name of a top-level field of a VARIANT."""
-    return F.schema_of_variant(F.variant_get(parsed, f"$.{key}", "variant"))
-
-
 def strict_int32(text: Column) -> Column:
     """The integer in ``text`` when it is an optional sign and ASCII digits
     within signed 32 bits; otherwise null."""
