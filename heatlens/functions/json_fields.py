@@ -1,8 +1,9 @@
 """Reading snapshot messages and key-value records as typed fields.
 
-Each message is parsed once into a VARIANT, so every field keeps its JSON
-type: a JSON string and a JSON number with the same text can be told apart,
-which strict validation needs.
+Each message is parsed once with ``from_json`` into a struct of text
+fields.  The fields whose JSON type matters (a snapshot's ``id``, a stored
+record's values) are read as VARIANT instead, so a JSON string and a JSON
+number with the same text can be told apart, as strict validation needs.
 """
 
 from __future__ import annotations
