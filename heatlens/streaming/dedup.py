@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -31,11 +32,21 @@ def _dedup(horizon_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seqs = rows["seq"].to_numpy()
+        arrivals = rows["arrival_us"].to_numpy()
+        if len(seqs) > 1:
+            order = np.argsort(seqs, kind="stable")
+            rows, seqs, arrivals = rows.iloc[order], seqs[order], arrivals[order]
         seen = list(state.get[0]) if state.exists else []
-        keep = []
-        for us in rows["arrival_us"].tolist():
-            keep.append(not any(0 <= us - r <= horizon_us for r in seen))
+        keep = np.zeros(len(seqs), dtype=bool)
+        previous_seq = None
+        for i, (seq, us) in enumerate(zip(seqs.tolist(), arrivals.tolist())):
+            if seq == previous_seq:
+                continue
+            previous_seq = seq
+            keep[i] = not any(0 <= us - r <= horizon_us for r in seen)
             seen.append(us)
         watermark_us = state.getCurrentWatermarkMs() * 1000
         seen = [r for r in seen if r >= watermark_us - horizon_us]
@@ -44,8 +55,7 @@ def _dedup(horizon_us: int):
             state.setTimeoutTimestamp(max(seen) // 1000 + horizon_us // 1000 + 1)
         else:
             state.remove()
-        kept = rows[keep]
-        yield kept[["seq", "arrival_ts"]]
+        yield rows.loc[keep, ["seq", "arrival_ts"]] if not keep.all() else rows[["seq", "arrival_ts"]]
     return step
 
 
