@@ -78,3 +78,15 @@ def test_cluster_settings_scale_with_cores():
     assert conf["spark.sql.shuffle.partitions"] == "12000"
     assert conf["spark.sql.files.maxPartitionBytes"] == "256m"
     assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_command_line_lists_and_runs(spark, tiny, capsys):
+    from heatlens.__main__ import main
+    from heatlens.plans.catalog import all_queries
+    names = all_queries()
+    assert {"latest_heat", "heat_stream_job", "top_words", "engagement_clusters"} <= set(names)
+    assert main(["list"]) == 0
+    assert "latest_heat:" in capsys.readouterr().out
+    out = new_work_dir(spark, "t-cli") + "/top"
+    assert main(["run", "top_heat_titles", tiny, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
