@@ -27,10 +27,14 @@ def heat_backfill(spark: SparkSession, message_df: DataFrame, store: DataFrame,
     ``<out_dir>/table`` (the merged table, one row per row key), both
     overwritten, so running again on the same input gives the same table.
     """
-    classified = materialize(spark, S.classified_messages(message_df.select("seq", "value", "arrival_ts")),
-                             "classified")
-    (classified.filter(F.col("reason").isNotNull()).select("seq", "value", "reason")
-     .dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    # Parsed once and written narrow: the message text is kept only for
+    # rejected records, which the quarantine needs; valid records keep
+    # their typed fields.
+    parsed = S.classified_messages(message_df.select("seq", "value", "arrival_ts"))
+    parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    classified = materialize(spark, parsed, "classified")
+    (S.distinct_records(classified.filter(F.col("reason").isNotNull()).select("seq", "value", "reason"))
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     valid = materialize(spark, S.distinct_records(
         classified.filter(F.col("reason").isNull()).drop("value", "reason", "is_object", "_id_is_string")
         .withColumn("raw_heat", raw_heat())), "valid")

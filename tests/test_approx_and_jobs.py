@@ -115,3 +115,13 @@ def test_backfill_is_repeatable_and_keeps_other_rows(spark, tiny):
     assert set(merged) == set(store) | set(fresh)
     for k, v in merged.items():
         assert v == (fresh[k] if k in fresh else store[k])
+
+
+def test_backfill_quarantine_holds_every_reject_once(spark, odd):
+    out = new_work_dir(spark, "t-backfill-q")
+    msgs = read_table(spark, odd, "snapshot_messages")
+    jobs.heat_backfill(spark, msgs, read_table(spark, odd, "heat_store"), out)
+    q = sorted(map(tuple, spark.read.parquet(f"{out}/quarantine").collect()), key=lambda r: r[0])
+    want = sorted(map(tuple, heat.snapshot_rejects(spark, odd).collect()), key=lambda r: r[0])
+    assert q == want
+    assert len({r[0] for r in q}) == len(q)
