@@ -160,3 +160,32 @@ def batch_cogroup(valid_distinct: DataFrame, tags: DataFrame) -> DataFrame:
     return (msgs.join(tg, [BATCH, "id"], "full")
             .select(BATCH, "id", F.coalesce("seqs", empty).alias("seqs"),
                     F.coalesce("tag_ids", empty).alias("tag_ids")))
+
+
+def hourly_rank_moves(scored: DataFrame, k: int = 5) -> DataFrame:
+    """Per batch, the k titles whose heat rank rose most and the k whose rank
+    fell most since the previous batch in which they were updated.
+
+    A title's rank in a batch orders the titles updated in it by the total
+    heat of their last message there (descending, ties by id).  Ranking
+    partitions by batch (bounded by the titles active in an hour); the
+    look-back partitions by title over its hourly rows (bounded by hours).
+    """
+    per_id = (with_batch(scored).groupBy(BATCH, "id")
+              .agg(F.max_by("total_heat", "seq").alias("total_heat")))
+    by_heat = Window.partitionBy(BATCH).orderBy(F.col("total_heat").desc(), F.col("id").asc())
+    ranked = per_id.withColumn("rank", F.row_number().over(by_heat))
+    by_title = Window.partitionBy("id").orderBy(BATCH)
+    moves = (ranked.withColumn("previous_rank", F.lag("rank").over(by_title))
+             .filter(F.col("previous_rank").isNotNull())
+             .withColumn("rank_change", F.col("previous_rank") - F.col("rank")))
+    up = Window.partitionBy(BATCH).orderBy(F.col("rank_change").desc(), F.col("id").asc())
+    down = Window.partitionBy(BATCH).orderBy(F.col("rank_change").asc(), F.col("id").asc())
+    risers = (moves.filter(F.col("rank_change") > 0).withColumn("place", F.row_number().over(up))
+              .filter(F.col("place") <= k).withColumn("direction", F.lit("up")))
+    fallers = (moves.filter(F.col("rank_change") < 0).withColumn("place", F.row_number().over(down))
+               .filter(F.col("place") <= k).withColumn("direction", F.lit("down")))
+    cols = [BATCH, "direction", F.col("place").cast("int").alias("place"), "id",
+            F.col("rank").cast("int").alias("rank"), F.col("previous_rank").cast("int").alias("previous_rank"),
+            F.col("rank_change").cast("int").alias("rank_change"), "total_heat"]
+    return risers.select(*cols).unionByName(fallers.select(*cols))

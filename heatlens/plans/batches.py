@@ -72,3 +72,9 @@ def batch_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and title: its valid seqs and tag ids side by side."""
     return B.batch_cogroup(valid_table(spark, data_dir), read_table(spark, data_dir, "user_tags"))
+
+
+def hourly_heat_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: the five titles whose heat rank rose most and the five whose
+    rank fell most since their previous active hour."""
+    return B.hourly_rank_moves(scored_table(spark, data_dir), 5)

@@ -58,3 +58,45 @@ def test_store_compaction_keeps_current_rows(spark):
     c = s.compact_to(f"{work}/b")
     assert dict(map(tuple, c.current().collect())) == {"k1": "z", "k2": "y"}
     assert {r.batch for r in c.history().select("batch").distinct().collect()} == {-1}
+
+
+def test_rank_moves_against_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows, seq = [], 0
+    for hour in range(6):
+        for title in rnd.sample(["a", "b", "c", "d", "e", "f", "g", "h"], 6):
+            for _ in range(rnd.randint(1, 2)):
+                seq += 1
+                rows.append((seq, title, float(rnd.randint(0, 50)), base + dt.timedelta(hours=hour, minutes=seq % 60)))
+    df = spark.createDataFrame(rows, "seq long, id string, total_heat double, arrival_ts timestamp")
+    got = {(r.batch_start.hour, r.direction, r.place): (r.id, r.rank, r.previous_rank) for r in
+           B.hourly_rank_moves(df, 2).collect()}
+    last = {}
+    for s, i, h, ts in rows:
+        key = (ts.hour, i)
+        if key not in last or s > last[key][0]:
+            last[key] = (s, h)
+    ranks = {}
+    for hour in range(6):
+        ids = sorted([i for (hh, i) in last if hh == hour], key=lambda i: (-last[(hour, i)][1], i))
+        for r, i in enumerate(ids, 1):
+            ranks[(hour, i)] = r
+    want = {}
+    for hour in range(6):
+        moves = []
+        for (hh, i), r in ranks.items():
+            if hh != hour:
+                continue
+            prev = [p for p in range(hour) if (p, i) in ranks]
+            if prev:
+                pr = ranks[(max(prev), i)]
+                moves.append((pr - r, i, r, pr))
+        ups = sorted([m for m in moves if m[0] > 0], key=lambda m: (-m[0], m[1]))[:2]
+        downs = sorted([m for m in moves if m[0] < 0], key=lambda m: (m[0], m[1]))[:2]
+        for n, m in enumerate(ups, 1):
+            want[(hour, "up", n)] = (m[1], m[2], m[3])
+        for n, m in enumerate(downs, 1):
+            want[(hour, "down", n)] = (m[1], m[2], m[3])
+    assert got == want
