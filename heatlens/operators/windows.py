@@ -32,45 +32,81 @@ def window_rows(valid_distinct: DataFrame, length: str = WINDOW_LENGTH, slide: s
         "window_start", "window_end", "seq", "id", "time")
 
 
-def windowed_agg(df: DataFrame, ts_col: str, keys: list[str], aggs: list, length: str = WINDOW_LENGTH,
-                 slide: str = WINDOW_SLIDE) -> DataFrame:
+def _seconds(duration: str) -> int | None:
+    """Seconds in a duration like '3 hours' or '90 minutes'; None otherwise."""
+    units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    parts = duration.split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        return None
+    unit = parts[1].rstrip("s")
+    return int(parts[0]) * units[unit] if unit in units else None
+
+
+def windowed_agg(df: DataFrame, ts_col: str, keys: list[str], specs: list[tuple[str, str, str | None]],
+                 length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Aggregate per sliding window (and ``keys``).
 
-    Groups on the window of the event-time column itself, so on a stream
-    with a watermark on ``ts_col`` the aggregation runs in append mode and
-    its state is dropped once the watermark passes a window's end.
+    ``specs`` lists (output, kind, column) with kind ``count`` (rows; column
+    None), ``sum`` or ``max``.
+
+    On a table whose window length is a whole number of slides, rows are
+    first aggregated per pane (one slide of time), map-side, and each pane's
+    partial result is then added to the windows that cover it.  Every row is
+    aggregated once instead of once per window holding it.
+
+    On a stream the grouping is on the window of the event-time column
+    itself, so with a watermark on ``ts_col`` the aggregation runs in
+    append mode and its state is dropped once the watermark passes a
+    window's end.
     """
-    g = df.groupBy(F.window(F.col(ts_col), length, slide).alias("_w"), *keys).agg(*aggs)
-    rest = [c for c in g.columns if c != "_w"]
-    return g.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *rest)
+    length_s, slide_s = _seconds(length), _seconds(slide)
+    if df.isStreaming or not length_s or not slide_s or length_s % slide_s:
+        aggs = [(F.count(F.lit(1)) if kind == "count" else getattr(F, kind)(col)).alias(out)
+                for out, kind, col in specs]
+        g = df.groupBy(F.window(F.col(ts_col), length, slide).alias("_w"), *keys).agg(*aggs)
+        rest = [c for c in g.columns if c != "_w"]
+        return g.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *rest)
+
+    slide_us = slide_s * 1_000_000
+    panes_per_window = length_s // slide_s
+    pane = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(slide_us)).cast("bigint")
+    pane_aggs = [(F.count(F.lit(1)) if kind == "count" else getattr(F, kind)(col)).alias(out)
+                 for out, kind, col in specs]
+    panes = df.groupBy(pane.alias("_pane"), *keys).agg(*pane_aggs)
+    starts = F.sequence(F.col("_pane") - F.lit(panes_per_window - 1), F.col("_pane"))
+    spread_out = panes.select("*", F.explode(starts).alias("_start"))
+    combine = [(F.max(out) if kind == "max" else F.sum(out)).alias(out) for out, kind, _ in specs]
+    g = spread_out.groupBy("_start", *keys).agg(*combine)
+    start_us = F.col("_start") * F.lit(slide_us)
+    return g.select(F.timestamp_micros(start_us).alias("window_start"),
+                    F.timestamp_micros(start_us + F.lit(length_s * 1_000_000)).alias("window_end"),
+                    *keys, *[out for out, _, _ in specs])
 
 
 def window_counts(per_seq: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window: distinct messages and how many are valid.  ``per_seq`` has
     one row per distinct seq with arrival_ts and a boolean ``is_valid``."""
-    return windowed_agg(per_seq, "arrival_ts", [],
-                        [F.count(F.lit(1)).alias("messages"), F.sum(F.col("is_valid").cast("bigint")).alias("valid")],
+    x = per_seq.withColumn("_valid", F.col("is_valid").cast("bigint"))
+    return windowed_agg(x, "arrival_ts", [], [("messages", "count", None), ("valid", "sum", "_valid")],
                         length, slide)
 
 
 def window_heat_sum(valid_distinct: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     return windowed_agg(valid_distinct, "arrival_ts", [],
-                        [F.sum("raw_heat").alias("raw_heat_sum"), F.max("raw_heat").alias("max_raw_heat")],
-                        length, slide)
+                        [("raw_heat_sum", "sum", "raw_heat"), ("max_raw_heat", "max", "raw_heat")], length, slide)
 
 
 def window_heat_by_title(scored: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window and id: the sum of heat deltas (scored over the whole
     input, not per window) and the message count."""
     return windowed_agg(scored, "arrival_ts", ["id"],
-                        [F.sum("heat_delta").alias("heat_gain"), F.count(F.lit(1)).alias("messages")],
-                        length, slide)
+                        [("heat_gain", "sum", "heat_delta"), ("messages", "count", None)], length, slide)
 
 
 def window_value_counts(df: DataFrame, ts_col: str, value_col: str, out: str = "n",
                         length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window and exact value (null is a value): row count."""
-    return windowed_agg(df, ts_col, [value_col], [F.count(F.lit(1)).alias(out)], length, slide)
+    return windowed_agg(df, ts_col, [value_col], [(out, "count", None)], length, slide)
 
 
 def activity_sessions(valid: DataFrame, gap_seconds: int = 1800,

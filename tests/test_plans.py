@@ -90,3 +90,23 @@ def test_command_line_lists_and_runs(spark, tiny, capsys):
     out = new_work_dir(spark, "t-cli") + "/top"
     assert main(["run", "top_heat_titles", tiny, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_panes_equal_spark_windows(spark):
+    import random
+
+    from pyspark.sql import functions as F
+    rnd = random.Random(4)
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randint(-5, 50), base + dt.timedelta(seconds=rnd.randint(0, 40000)))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, v long, ts timestamp")
+    specs = [("n", "count", None), ("total", "sum", "v"), ("top", "max", "v")]
+    for length, slide in (("3 hours", "1 hour"), ("2 hours", "30 minutes")):
+        got = sorted(map(tuple, W.windowed_agg(df, "ts", ["k"], specs, length, slide).collect()),
+                     key=lambda r: tuple(str(x) for x in r))
+        w = F.window("ts", length, slide)
+        want = sorted(map(tuple, df.groupBy(w.alias("w"), "k").agg(F.count(F.lit(1)), F.sum("v"), F.max("v"))
+                          .select("w.start", "w.end", "k", "count(1)", "sum(v)", "max(v)").collect()),
+                      key=lambda r: tuple(str(x) for x in r))
+        assert got == want
