@@ -68,7 +68,3 @@ def daily_title_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     last = F.max_by(F.struct("raw_heat", "total_heat"), F.col("seq"))
     return (s.groupBy("id", "day").agg(last.alias("_l"), F.count(F.lit(1)).alias("messages"))
             .select("id", "day", "_l.raw_heat", "_l.total_heat", "messages"))
-
-
-def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_table(spark, data_dir).select("id")

@@ -8,7 +8,6 @@ its output read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatlens.plans.common import MESSAGES
 from heatlens.session import new_work_dir
@@ -81,7 +80,3 @@ def per_batch_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "hour-folders")
     return run_hour_folder_sink(spark, message_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint",
                                 parse_partitions=_cores(spark))
-
-
-def heat_stream_quarantine(spark: SparkSession, work: str) -> DataFrame:
-    return J.quarantine(spark, f"{work}/quarantine").select("seq", "value", F.col("reason"))
