@@ -176,7 +176,7 @@ def latest_scored(valid: DataFrame, rate: float = H.DECAY_RATE,
         F.max_by(F.struct(*keep), F.col("seq")).alias("_l"),
         F.min_by(F.col("time"), F.col("seq")).alias("first_time"),
     )
-    last_seq = per_id.select("id", F.col("_l.seq").alias("_last_seq"))
+    last_seq = valid.groupBy("id").agg(F.max("seq").alias("_last_seq"))
     before = (valid.select("id", "seq", "raw_heat").join(last_seq, "id")
               .filter(F.col("seq") < F.col("_last_seq"))
               .groupBy("id").agg(F.max_by("raw_heat", "seq").alias("prev_raw_heat")))
