@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatlens.llm.common import broadcast_up_to, text_key
 from heatlens.llm.components import smallest_reachable
 from heatlens.session import materialize
 
@@ -165,11 +166,23 @@ def near_duplicate_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", shingle: int = 3,
                          max_distance: int = 3) -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest id, null last; of repeated rows, one stays."""
-    spark = docs.sparkSession
-    rows = materialize(spark, docs.withColumns({
-        "_fingerprint": fingerprint(F.col(text_col), shingle), "_row": F.monotonically_increasing_id()}), "near-duplicates")
-    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    groups = near_duplicate_groups(rows.select(F.col("_fingerprint").alias("fingerprint"), order.alias("order")), max_distance)
-    kept = groups.select(F.col("first.row").alias("_row")).distinct()
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, null last; of repeated rows, one stays.
+
+    Texts are neither copied nor sorted: groups are found on fingerprints, and a list
+    of the rows to drop is joined with ``docs``.
+    """
+    spark, key = docs.sparkSession, text_key(F.col(text_col))
+    rows = materialize(spark, docs.select(F.col(id_col).alias("_id"), key.alias("_key"),
+                                          fingerprint(F.col(text_col), shingle).alias("fingerprint")), "simhash")
+    order = F.struct(F.col("_id").isNull().alias("none"), "_id", "_key")
+    groups = near_duplicate_groups(rows.select("fingerprint", order.alias("order")), max_distance)
+    judged = materialize(spark, rows.groupBy("fingerprint", "_id", "_key").agg(F.count("*").alias("n")).join(
+        groups, "fingerprint").select("_id", "_key", (order == F.col("first")).alias("first"), (F.col("n") > 1).alias("repeated"),
+                                      ).where("repeated or not first"), "near-duplicates")
+
+    def listed(which: DataFrame, how: str) -> DataFrame:
+        which = broadcast_up_to(which, 100_000)
+        return docs.join(which, docs[id_col].eqNullSafe(which["_id"]) & (key == which["_key"]), how)
+
+    repeated = listed(judged.where("first and repeated"), "left_semi").dropDuplicates([id_col, text_col])
+    return listed(judged, "left_anti").unionByName(repeated)
