@@ -47,23 +47,22 @@ INT32_MAX = 2 ** 31 - 1
 
 def snapshot_schema(variant_fields: tuple[str, ...] = ("id",)) -> str:
     """DDL of the parse target: every snapshot field as text, except the
-    fields whose JSON type matters, which stay VARIANT; plus the text of
-    records that are not JSON objects."""
-    cols = [f"{f} {'variant' if f in variant_fields else 'string'}" for f in SNAPSHOT_FIELDS]
-    return ", ".join(cols + ["_corrupt_record string"])
+    fields whose JSON type matters, which stay VARIANT."""
+    return ", ".join(f"{f} {'variant' if f in variant_fields else 'string'}" for f in SNAPSHOT_FIELDS)
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """One parse of ``text`` into a struct; null for null or empty text, and
-    ``_corrupt_record`` set when it is not a JSON object."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-
-
-def looks_like_object(text: Column) -> Column:
-    """Text starts with '{' and ends with '}' apart from JSON blanks, which
-    rules out trailing text after a parsed object."""
-    trimmed = F.btrim(text, F.lit(JSON_BLANKS))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    """An array with one struct, null unless ``text`` is exactly one JSON object.
+
+    The text is parsed as the only element of a JSON array. So a second value or
+    a brace too many after the object fails the parse or adds an element, where a
+    parser for one value would stop at the object's end.  Explode the array to
+    keep the parse in one place.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    opens = F.btrim(text, F.lit(JSON_BLANKS)).startswith("{")
+    return F.transform(F.array(elements), lambda e: F.when(opens & (F.size(e) == 1), F.get(e, F.lit(0))))
 
 
 def variant_type(v: Column) -> Column:

@@ -57,7 +57,8 @@ def heat_forecast(valid: DataFrame, titles: DataFrame, holdout_hours: int = 72)
     feats = forecast_features(hourly_snapshots(valid))
     labelled = feats.filter(F.col("label").isNotNull())
     cutoff = labelled.agg(F.max("hour")).first()[0] - holdout_hours
-    train = _vectors(labelled.filter(F.col("hour") <= cutoff))
+    # A label lies up to 24 hours after its row, and none may come from the held-out hours.
+    train = _vectors(labelled.filter(F.col("hour") <= cutoff - 24))
     test = _vectors(labelled.filter(F.col("hour") > cutoff))
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
                              solver="normal").fit(train)

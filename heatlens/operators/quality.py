@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatlens.functions.json_fields import COUNTERS
+from heatlens.functions.json_fields import COUNTERS, parse_object
 from heatlens.operators.sequence import DEFAULT_ROWS_PER_SPLIT, sequence_columns
 
 # Counters that are running totals and should never fall; watching may.
@@ -93,11 +93,14 @@ def unknown_snapshot_titles(valid_distinct: DataFrame, titles: DataFrame) -> Dat
 def json_key_coverage(objects: DataFrame) -> DataFrame:
     """Per top-level key of the JSON-object messages: how many messages have
     it and how many hold JSON null there.  ``objects`` has one row per
-    distinct seq with its ``value``; values that do not parse as a JSON
-    object add nothing.  The VARIANT parser refuses a message that repeats a
-    key, so each key counts at most once per message."""
-    entries = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
-    kv = objects.select(F.explode(entries).alias("key_name", "_v"))
-    return (kv.groupBy("key_name")
-            .agg(F.count(F.lit(1)).alias("present"),
-                 F.sum(F.is_variant_null(F.col("_v")).cast("bigint")).alias("nulls")))
+    distinct seq with its ``value``; values that are not one JSON object add
+    nothing.  A key that a message repeats counts once for it; it counts as
+    null if its last value is."""
+    value = F.col("value")
+    is_object = F.element_at(parse_object(value, "id string"), 1).isNotNull()
+    parsed = objects.select(F.explode(F.array(F.struct(
+        F.when(is_object, F.array_distinct(F.json_object_keys(value))).alias("keys"),
+        F.map_entries(F.from_json(value, "map<string,string>")).alias("entries")))).alias("o"))
+    last = F.element_at(F.filter("o.entries", lambda e: e["key"] == F.col("key_name")), -1)["value"]
+    kv = parsed.select("o", F.explode("o.keys").alias("key_name"))
+    return kv.groupBy("key_name").agg(F.count(F.lit(1)).alias("present"), F.sum(last.isNull().cast("bigint")).alias("nulls"))

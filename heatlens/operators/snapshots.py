@@ -16,7 +16,6 @@ from heatlens.functions import heat as H
 from heatlens.functions.json_fields import (
     COUNTERS,
     SNAPSHOT_FIELDS,
-    looks_like_object,
     parse_object,
     snapshot_schema,
     strict_int32,
@@ -52,11 +51,13 @@ def parse_fields(messages: DataFrame) -> DataFrame:
     """
     schema = snapshot_schema(("id",))
     exploded = messages.select(*messages.columns,
-                               F.inline_outer(F.array(parse_object(F.col("value"), schema))))
-    obj = F.coalesce(F.col("_corrupt_record").isNull() & looks_like_object(F.col("value")), F.lit(False))
-    id_text = F.col("id").cast("string")
-    id_is_string = F.coalesce(variant_type(F.col("id")) == F.lit("STRING"), F.lit(False))
-    fields = [F.when(obj, id_text if f == "id" else F.col(f)).alias(f) for f in SNAPSHOT_FIELDS]
+                               F.explode(parse_object(F.col("value"), schema)).alias("_o"))
+    obj = F.col("_o").isNotNull()
+    id_type = variant_type(F.col("_o.id"))
+    # An integer beyond 38 digits is a double as a VARIANT; its digits stand in the message.
+    id_text = F.when(id_type == "DOUBLE", F.get_json_object("value", "$.id")).otherwise(F.col("_o.id").cast("string"))
+    id_is_string = F.coalesce(id_type == F.lit("STRING"), F.lit(False))
+    fields = [(id_text if f == "id" else F.col(f"_o.{f}")).alias(f) for f in SNAPSHOT_FIELDS]
     return exploded.select(*messages.columns, obj.alias("is_object"), *fields, id_is_string.alias("_id_is_string"))
 
 

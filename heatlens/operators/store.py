@@ -10,7 +10,6 @@ from heatlens.functions.json_fields import (
     DECIMAL_TEXT,
     DIGITS_TEXT,
     decimal_number,
-    looks_like_object,
     parse_object,
     strict_int64,
     variant_type,
@@ -25,10 +24,9 @@ PROBLEMS = ("not_object", "missing_key", "not_numeric")
 
 def _record_fields(store: DataFrame) -> DataFrame:
     """One parse per row: each record key as a VARIANT, plus is_record."""
-    schema = ", ".join([f"{k} variant" for k in RECORD_KEYS] + ["_corrupt_record string"])
-    x = store.select("*", F.inline_outer(F.array(parse_object(F.col("json"), schema))))
-    is_record = F.coalesce(F.col("_corrupt_record").isNull() & looks_like_object(F.col("json")), F.lit(False))
-    return x.withColumn("is_record", is_record)
+    schema = ", ".join(f"{k} variant" for k in RECORD_KEYS)
+    x = store.select("*", F.explode(parse_object(F.col("json"), schema)).alias("_o"))
+    return x.select(*store.columns, "_o.*", F.col("_o").isNotNull().alias("is_record"))
 
 
 def _string_value(key: str):

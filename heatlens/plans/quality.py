@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatlens.functions.json_fields import looks_like_object
 from heatlens.functions.timecols import utc_day
 from heatlens.operators import ingest as I
 from heatlens.operators import quality as Q
@@ -62,7 +61,7 @@ def unknown_snapshot_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level key appears in the messages, and is null."""
     m = S.distinct_records(messages(spark, data_dir, "seq", "value"))
-    return Q.json_key_coverage(m.filter(looks_like_object(F.col("value"))))
+    return Q.json_key_coverage(m)
 
 
 def decode_store_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,8 +58,10 @@ def build_session(master: str | None = None, app_name: str = "heatlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (a local test session), a fresh folder is made
-    and registered as the checkpoint directory, so later calls agree.
+    A session on this machine alone may have none: a fresh folder is then made
+    and registered as the checkpoint directory, so later calls agree.  On a
+    cluster that folder would be a different one for each worker, so a missing
+    setting is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -71,6 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = None
     if jdir is not None and jdir.isDefined():
         return jdir.get().rstrip("/")
+    if not spark.conf.get("spark.master", "local").split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="heatlens-ckpt-")
     try:
         spark.sparkContext.setCheckpointDir(local)
@@ -86,8 +89,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     _CREATED.append(path)
     return path
 
