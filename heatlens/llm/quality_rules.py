@@ -37,7 +37,7 @@ THRESHOLDS = (
     Threshold("mean_word_length", "word_chars", "n_words", 2.0, 14.0),
     Threshold("symbols_per_word", "n_symbols", "n_words", high=0.25),
     Threshold("stop_word_share", "n_stop_words", "n_words", low=0.05),
-    Threshold("repeated_line_share", "n_dup_lines", "n_lines", high=0.3),
+    Threshold("repeated_line_share", "n_dup_lines", "n_lines", high=0.5),
 )
 
 
