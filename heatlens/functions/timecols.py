@@ -20,7 +20,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """``ts`` written as UTC wall-clock text."""
-    local = ts.cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local), pattern)
+def utc_text(ts: Column) -> Column:
+    """``ts`` written as UTC wall-clock text, ``yyyy-MM-dd HH:mm:ss``.
+
+    Two instants never share a text where the session's clocks go back.
+    """
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    parts = [F.lpad(F.floor(second / size % base).cast("string"), 2, "0") for size, base in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(utc_day(ts).cast("string"), F.lit(" "), F.concat_ws(":", *parts))

@@ -45,14 +45,15 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 def read_kafka_messages(spark: SparkSession, servers: str, topics: str, **options: str) -> DataFrame:
     """Messages from Kafka topics as a stream with the message columns.
 
-    ``topics`` is a comma-separated list; other options (startingOffsets,
-    assign, maxOffsetsPerTrigger, ...) pass through.  Arrival order is
-    (timestamp, topic, partition, offset); ``seq`` must be supplied by the
-    producer or derived upstream, so here it is the offset.
+    ``topics`` is a comma-separated list, ignored if ``assign`` or
+    ``subscribePattern`` is given; other options (startingOffsets,
+    maxOffsetsPerTrigger, ...) pass through.  ``seq`` is the offset, which
+    repeats across partitions, so ``origin`` names the topic partition and a
+    record is known by both.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", ",".join(sorted(set(t.strip() for t in topics.split(",") if t.strip())))))
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    if not {"assign", "subscribePattern"} & options.keys():
+        reader = reader.option("subscribe", ",".join(sorted(set(t.strip() for t in topics.split(",") if t.strip()))))
     for key, value in options.items():
         reader = reader.option(key, value)
     raw = reader.load()
@@ -64,4 +65,5 @@ def read_kafka_messages(spark: SparkSession, servers: str, topics: str, **option
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("arrival_ts"),
+        F.concat_ws("/", "topic", "partition").alias("origin"),
     )

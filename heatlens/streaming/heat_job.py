@@ -42,18 +42,23 @@ def write_heat_batch(batch: DataFrame, batch_id: int, paths: HeatJobPaths, spark
     """Quarantine, upsert and notices for one scored micro-batch."""
     batch.persist()
     try:
-        rejects = batch.filter(F.col("kind") == "r").select("seq", "value", "reason").dropDuplicates(["seq"])
+        rejects = batch.filter(F.col("kind") == "r").select("origin", "seq", "value", "reason").dropDuplicates(["origin", "seq"])
         rejects.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
-        scored = batch.filter(F.col("kind") == "v").withColumn("comment_total", F.col("comment_total"))
-        last = F.max_by(F.struct(*S.LATEST_COLUMNS[1:]), F.col("seq"))
+        scored = batch.filter(F.col("kind") == "v")
+        last = F.max_by(F.struct(*S.LATEST_COLUMNS[1:]), F.col("turn"))
         latest = scored.groupBy("id").agg(last.alias("_l")).select("id", "_l.*")
         KeyValueStore(spark, paths.store).upsert(S.encode_records(latest), batch_id)
         if notice_rows:
-            notices(batch.dropDuplicates(["seq"]), notice_text).select("notice").show(notice_rows, truncate=False)
+            notices(batch.dropDuplicates(["origin", "seq"]), notice_text).select("notice").show(notice_rows, truncate=False)
     finally:
         batch.unpersist()
 
 
+def record_columns(messages: DataFrame) -> DataFrame:
+    """What scoring needs of a record: its text, arrival and identity."""
+    return messages.select(*[c for c in ("origin", "seq", "value", "arrival_ts") if c in messages.columns])
+
+
 def spread_stream(messages: DataFrame, partitions: int | None) -> DataFrame:
     """Hash a stream's records on seq over ``partitions`` before parsing.
 
@@ -68,7 +73,7 @@ def start_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths
                    notice_rows: int = 10, parse_partitions: int | None = None) -> StreamingQuery:
     """Start the job over a streaming DataFrame of messages (seq, value,
     arrival_ts), e.g. from Kafka or a folder of Parquet files."""
-    src = spread_stream(messages.select("seq", "value", "arrival_ts"), parse_partitions)
+    src = spread_stream(record_columns(messages), parse_partitions)
     classified = S.classified_messages(src)
     scored = score_stream(classified)
     writer = (scored.writeStream
@@ -89,5 +94,5 @@ def run_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths,
 
 
 def quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Rejected records written by the job, each seq once."""
-    return spark.read.parquet(path).select("seq", "value", "reason").dropDuplicates(["seq"])
+    """Rejected records written by the job, each once."""
+    return spark.read.parquet(path).dropDuplicates(["origin", "seq"]).select("seq", "value", "reason")

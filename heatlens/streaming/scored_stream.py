@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatlens.functions.timecols import utc_hour_start, utc_text
 from heatlens.operators import snapshots as S
-from heatlens.streaming.heat_job import spread_stream
+from heatlens.streaming.heat_job import record_columns, spread_stream
 from heatlens.streaming.state import score_stream
 
 SCORED_STREAM_COLUMNS = ("seq", "id", "time", "raw_heat", "heat_delta", "decay", "total_heat", "comment_total")
@@ -15,7 +15,7 @@ SCORED_STREAM_COLUMNS = ("seq", "id", "time", "raw_heat", "heat_delta", "decay",
 
 def scored_stream(messages: DataFrame, parse_partitions: int | None = None) -> DataFrame:
     """One scored row per valid distinct record of a message stream."""
-    src = spread_stream(messages.select("seq", "value", "arrival_ts"), parse_partitions)
+    src = spread_stream(record_columns(messages), parse_partitions)
     classified = S.classified_messages(src)
     return score_stream(classified).filter(F.col("kind") == "v")
 
@@ -36,7 +36,7 @@ def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str =
     hour, ``<root>/<prefix><yyyy-MM-ddTHH>``; inside it the micro-batch has
     its own sub-folder, so writing a batch again replaces only its files."""
     rows = (batch.withColumn("batch_start", utc_hour_start(F.col("arrival_ts")))
-            .withColumn("_hour", utc_text(F.col("batch_start"), "yyyy-MM-dd'T'HH"))
+            .withColumn("_hour", F.translate(F.substring(utc_text(F.col("batch_start")), 1, 13), " ", "T"))
             .withColumn("_part", F.lit(int(batch_id))))
     col = prefix.rstrip("=") or "batch"
     # Range-partitioned on (hour, seq): each task holds a contiguous run of

@@ -3,8 +3,10 @@
 A table can look back with window functions; a stream cannot, so the two
 values scoring needs from earlier batches live in Spark's keyed state
 store: the time of the title's first snapshot (the decay anchor) and the
-raw heat and seq of its last one.  The state never expires, because
-resetting it would restart an old title's decay at 1.
+raw heat of its last one.  With them goes the last seq seen from each
+origin: records of several topic partitions number their seqs apart, and a
+record is a replay only if its own partition has passed it.  The state never
+expires, because resetting it would restart an old title's decay at 1.
 
 The Python function only orders one title's rows of one micro-batch by seq
 and attaches ``prev_raw_heat`` and ``first_time``; every formula is then
@@ -13,6 +15,7 @@ applied as the same Column expressions the table path uses.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -28,15 +31,15 @@ from heatlens.functions import heat as H
 STATE_SCHEMA = T.StructType([
     T.StructField("first_time", T.LongType()),
     T.StructField("last_raw_heat", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
+    T.StructField("last_seqs", T.StringType()),  # JSON: origin to seq
 ])
 
 # Columns carried through the state function; ``kind`` is 'v' for a valid
 # snapshot keyed by its id and 'r' for a rejected record, spread over
-# REJECT_BUCKETS keys by a hash of its seq and never given state.
+# REJECT_BUCKETS keys by a hash of its origin and seq and never given state.
 REJECT_BUCKETS = 32
 CARRIED = (
-    ("kind", T.StringType()), ("key", T.StringType()), ("seq", T.LongType()),
+    ("kind", T.StringType()), ("key", T.StringType()), ("origin", T.StringType()), ("seq", T.LongType()),
     ("arrival_ts", T.TimestampType()), ("value", T.StringType()), ("reason", T.StringType()),
     ("id", T.StringType()), ("time", T.LongType()), ("title", T.StringType()), ("score", T.StringType()),
     ("awaiting", T.LongType()), ("watching", T.LongType()), ("seen", T.LongType()),
@@ -45,6 +48,7 @@ CARRIED = (
 OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in CARRIED] + [
     T.StructField("prev_raw_heat", T.LongType()),
     T.StructField("first_time", T.LongType()),
+    T.StructField("turn", T.LongType()),  # place in the title's order within the micro-batch
 ])
 _COLS = [f.name for f in OUTPUT_SCHEMA.fields]
 
@@ -54,24 +58,28 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
     if rows.empty:
         return
-    rows = rows.sort_values("seq", kind="stable")
-    copies = rows["seq"].duplicated()
+    several = (rows["origin"] != "").any()
+    rows = rows.sort_values(["arrival_ts", "origin", "seq"] if several else "seq", kind="stable")
+    copies = rows.duplicated(["origin", "seq"])
     if copies.any():
         rows = rows[~copies]
     if rows["kind"].iat[0] != "v":
-        yield rows.assign(prev_raw_heat=None, first_time=None)[_COLS]
+        none = pd.array([None] * len(rows), dtype="Int64")
+        yield rows.assign(prev_raw_heat=none, first_time=none, turn=none)[_COLS]
         return
     if state.exists:
-        first_time, last_raw, last_seq = state.get
-        rows = rows[rows["seq"].to_numpy() > last_seq]
+        first_time, last_raw, seen = state.get
+        seen = json.loads(seen)
+        rows = rows[rows["seq"] > rows["origin"].map(lambda origin: seen.get(origin, -2 ** 63))]
         if rows.empty:
             return
     else:
-        first_time, last_raw = int(rows["time"].iat[0]), None
+        first_time, last_raw, seen = int(rows["time"].iat[0]), None, {}
     raw = rows["raw_heat"].to_numpy()
     prev = pd.array([last_raw] + raw[:-1].tolist(), dtype="Int64")
-    rows = rows.assign(prev_raw_heat=prev, first_time=first_time)
-    state.update((int(first_time), int(raw[-1]), int(rows["seq"].iat[-1])))
+    rows = rows.assign(prev_raw_heat=prev, first_time=first_time, turn=range(len(rows)))
+    seen |= {origin: int(seq) for origin, seq in rows.groupby("origin")["seq"].max().items()}
+    state.update((int(first_time), int(raw[-1]), json.dumps(seen)))
     yield rows[_COLS]
 
 
@@ -79,11 +87,12 @@ def keyed_for_state(classified: DataFrame) -> DataFrame:
     """Classified messages shaped for the state function: valid rows keyed by
     id, rejected rows by a hash bucket of their seq (no state kept for them)."""
     valid = F.col("reason").isNull()
-    bucket = F.pmod(F.xxhash64("seq"), F.lit(REJECT_BUCKETS)).cast("string")
+    origin = F.col("origin") if "origin" in classified.columns else F.lit("")
+    bucket = F.pmod(F.xxhash64(origin, "seq"), F.lit(REJECT_BUCKETS)).cast("string")
     return classified.select(
         F.when(valid, F.lit("v")).otherwise(F.lit("r")).alias("kind"),
         F.when(valid, F.col("id")).otherwise(bucket).alias("key"),
-        "seq", "arrival_ts", F.when(~valid, F.col("value")).alias("value"), "reason",
+        origin.alias("origin"), "seq", "arrival_ts", F.when(~valid, F.col("value")).alias("value"), "reason",
         F.when(valid, F.col("id")).alias("id"),
         *[F.when(valid, F.col(c)).alias(c) for c in ("time", "title", "score", "awaiting", "watching", "seen")],
         F.when(valid, H.comment_total()).alias("comment_total"),
@@ -96,8 +105,8 @@ def score_stream(classified: DataFrame) -> DataFrame:
 
     One output row per distinct record: valid rows carry raw_heat,
     heat_delta, decay, total_heat and comment_total; rejected rows pass
-    through with their reason.  Rows of a title must arrive in seq order
-    across micro-batches; within a micro-batch any order is fine.
+    through with their reason.  Rows of a title and origin must arrive in seq
+    order across micro-batches; within a micro-batch any order is fine.
     """
     keyed = keyed_for_state(classified)
     out = keyed.groupBy("kind", "key").applyInPandasWithState(

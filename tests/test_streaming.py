@@ -64,7 +64,7 @@ def test_replayed_batch_changes_nothing(spark, tiny):
     k = keyed_for_state(scored)
     w = Window.partitionBy("kind", "key").orderBy("seq")
     batch = finish_scores(k.withColumn("prev_raw_heat", F.lag("raw_heat").over(w))
-                          .withColumn("first_time", F.first("time").over(w)))
+                          .withColumn("first_time", F.first("time").over(w)).withColumn("turn", F.col("seq")))
     J.write_heat_batch(batch, 0, paths, spark, notice_rows=0)
     first = sorted(map(tuple, store.current().collect()))
     q1 = sorted(map(tuple, J.quarantine(spark, paths.quarantine).collect()))
@@ -78,11 +78,11 @@ def test_store_last_write_wins(spark):
     work = new_work_dir(spark, "t-kv")
     store = KeyValueStore(spark, f"{work}/kv")
     # Made-up records for the test; the test row key holds plain text.
-    store.initialize(spark.createDataFrame([("recordOne", "ValueTest"), ("k", "{}")], "row_key string, json string"))
-    store.upsert(spark.createDataFrame([("recordOne", '{"a":"1"}')], "row_key string, json string"), 0)
-    store.upsert(spark.createDataFrame([("recordOne", '{"a":"2"}')], "row_key string, json string"), 1)
-    store.upsert(spark.createDataFrame([("recordOne", '{"a":"2"}')], "row_key string, json string"), 1)
-    assert dict(map(tuple, store.current().collect())) == {"recordOne": '{"a":"2"}', "k": "{}"}
+    store.initialize(spark.createDataFrame([("row-a", "plain words"), ("k", "{}")], "row_key string, json string"))
+    store.upsert(spark.createDataFrame([("row-a", '{"a":"1"}')], "row_key string, json string"), 0)
+    store.upsert(spark.createDataFrame([("row-a", '{"a":"2"}')], "row_key string, json string"), 1)
+    store.upsert(spark.createDataFrame([("row-a", '{"a":"2"}')], "row_key string, json string"), 1)
+    assert dict(map(tuple, store.current().collect())) == {"row-a": '{"a":"2"}', "k": "{}"}
 
 
 def brute_force_kept(rows, horizon_us):
