@@ -3,6 +3,7 @@ batch writes, re-sent message removal and notices."""
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from heatlens.session import new_work_dir
 from heatlens.sources.kv_store import KeyValueStore
 from heatlens.sources.tables import MESSAGE_SCHEMA, read_table
 from heatlens.streaming import heat_job as J
-from heatlens.streaming.dedup import drop_resent
+from heatlens.streaming.dedup import CoveredTime, drop_resent
 from heatlens.streaming.scored_stream import run_scored_stream
 from tests.helpers import SCENARIO, messages_df, snapshot
 
@@ -118,6 +119,34 @@ def test_resent_messages_dropped_within_horizon(spark):
     assert got == brute_force_kept(rows, 3600 * 1_000_000) == [1, 4, 5, 7, 9]
 
 
+def test_late_and_later_copies_in_a_stream(spark):
+    base = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    hours = lambda n: base + dt.timedelta(hours=n)
+    work = new_work_dir(spark, "t-dedup-late")
+    steps = [
+        [(1, "a", "x", hours(0)), (2, "late", "z", hours(9)), (3, "", None, hours(0))],
+        [(4, "a", "x", hours(-6)), (5, "a", "y", hours(-6)), (2, "late", "z", hours(9)), (6, None, "", hours(9))],
+        [(7, "late", "z", hours(9.5)), (8, "late", "z", hours(11)), (9, None, "", hours(10))],
+    ]
+    for step in steps:
+        df = spark.createDataFrame([(s, "t", 0, s, k, v, ts) for s, k, v, ts in step], MESSAGE_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = drop_resent(spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/in"), buckets=1)
+        stream.writeStream.format("parquet").option("path", f"{work}/out").option(
+            "checkpointLocation", f"{work}/ck").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3, 4, 5, 6, 8]
+
+
+def test_covered_time_merges_spans_in_any_order():
+    rng = random.Random(5)
+    for _ in range(200):
+        time, seen = CoveredTime(), []
+        for us in (rng.randrange(60) for _ in range(25)):
+            assert time.add(us, us + 7) == any(0 <= us - r <= 7 for r in seen)
+            seen.append(us)
+        assert all(a < b for a, b in zip(time.ends, time.starts[1:]))
+
+
 def test_notices_are_utc_text(spark):
     df = messages_df(spark, [(1, "{}", 3)])
     row = J.notices(df).first()
