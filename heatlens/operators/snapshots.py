@@ -158,30 +158,24 @@ def latest_heat(messages: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLI
 
 def latest_scored(valid: DataFrame, rate: float = H.DECAY_RATE,
                   period: float = H.DECAY_PERIOD_SECONDS) -> DataFrame:
-    """Current heat of every id from aggregates alone, without ordering
-    every row.
-
-    The latest message needs only three facts about its id's history: the
-    message itself (largest seq), the time of the first message (smallest
-    seq) and the raw heat just before it (largest seq below the last).  The
-    first two are one grouped aggregate; the third a second aggregate over
-    the rows below each id's last seq.  Both combine map-side before the
-    shuffle, so a hot id adds a partial row per partition, not a long sort.
-    ``valid`` holds valid distinct rows with raw_heat.
+    """Current heat of every id from its last two messages and its first time.
+
+    The rank limit is applied in each input partition before the shuffle, and
+    the first time is a partial aggregate.  So a hot id sends a few rows from
+    each partition, however long its history.  ``valid`` holds valid distinct
+    rows with raw_heat.
     """
     keep = [c for c in LATEST_COLUMNS if c in valid.columns and c != "id"]
     if "comment_total" not in valid.columns:
         valid = valid.withColumn("comment_total", H.comment_total())
         keep.append("comment_total")
-    per_id = valid.groupBy("id").agg(
+    newest_first = Window.partitionBy("id").orderBy(F.desc("seq"))
+    last_two = valid.select("id", *keep, F.row_number().over(newest_first).alias("_place")).filter("_place <= 2")
+    last = last_two.groupBy("id").agg(
         F.max_by(F.struct(*keep), F.col("seq")).alias("_l"),
-        F.min_by(F.col("time"), F.col("seq")).alias("first_time"),
-    )
-    last_seq = valid.groupBy("id").agg(F.max("seq").alias("_last_seq"))
-    before = (valid.select("id", "seq", "raw_heat").join(last_seq, "id")
-              .filter(F.col("seq") < F.col("_last_seq"))
-              .groupBy("id").agg(F.max_by("raw_heat", "seq").alias("prev_raw_heat")))
-    x = per_id.join(before, "id", "left").select("id", "_l.*", "first_time", "prev_raw_heat")
+        F.max(F.when(F.col("_place") == 2, F.col("raw_heat"))).alias("prev_raw_heat"))
+    first = valid.groupBy("id").agg(F.min_by("time", "seq").alias("first_time"))
+    x = last.join(first, "id").select("id", "_l.*", "first_time", "prev_raw_heat")
     delta = H.heat_delta(F.col("raw_heat"), F.col("prev_raw_heat"))
     dec = H.decay(F.col("time"), F.col("first_time"), rate, period)
     return (x.withColumn("heat_delta", delta).withColumn("decay", dec)
