@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatlens.operators import batches as B
 from heatlens.operators import snapshots as S
-from heatlens.plans.common import MESSAGES, classified_table, scored_table, valid_table
+from heatlens.plans.common import MESSAGES, classified_table, scored_table, valid_records
 from heatlens.session import is_coarse, spread
 from heatlens.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_comment_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: short comments plus reviews over every valid message."""
-    return B.batch_comment_total(valid_table(spark, data_dir))
+    return B.batch_comment_total(valid_records(spark, data_dir))
 
 
 def batch_heat_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def batch_total_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_batch_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and title: its last valid message in the hour."""
-    return B.per_batch_latest(valid_table(spark, data_dir))
+    return B.per_batch_latest(valid_records(spark, data_dir))
 
 
 def hourly_heat_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +56,22 @@ def hourly_heat_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_active_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: distinct titles and valid messages."""
-    return B.hourly_active_titles(valid_table(spark, data_dir))
+    return B.hourly_active_titles(valid_records(spark, data_dir))
 
 
 def approx_distinct_titles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: HyperLogLog++ estimate of distinct titles."""
-    return B.approx_active_titles(valid_table(spark, data_dir))
+    return B.approx_active_titles(valid_records(spark, data_dir))
 
 
 def batch_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: titles with both snapshot and tagging activity."""
-    return B.batch_join(valid_table(spark, data_dir), read_table(spark, data_dir, "user_tags"))
+    return B.batch_join(valid_records(spark, data_dir), read_table(spark, data_dir, "user_tags"))
 
 
 def batch_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and title: its valid seqs and tag ids side by side."""
-    return B.batch_cogroup(valid_table(spark, data_dir), read_table(spark, data_dir, "user_tags"))
+    return B.batch_cogroup(valid_records(spark, data_dir), read_table(spark, data_dir, "user_tags"))
 
 
 def hourly_heat_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,9 @@ def messages(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return spread(m, spark, key="seq")
 
 
-def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid distinct snapshots with raw_heat and arrival_ts, parsed once and
-    written under the checkpoint directory, so the plans that read them
-    several times never parse a message twice.
+def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid distinct snapshots with raw_heat and arrival_ts, for plans that
+    read them once.
 
     Copies are removed where it is cheapest: a coarse input is spread over
     the cores by seq anyway, so its copies are dropped right there, in the
@@ -31,10 +30,14 @@ def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, MESSAGES).select("seq", "value", "arrival_ts")
     if is_coarse(raw, spark):
-        rows = S.valid_rows(S.distinct_records(spread(raw, spark, key="seq")), extra=("arrival_ts",))
-    else:
-        rows = S.distinct_records(S.valid_rows(raw, extra=("arrival_ts",)))
-    return materialize(spark, rows, "valid")
+        return S.valid_rows(S.distinct_records(spread(raw, spark, key="seq")), extra=("arrival_ts",))
+    return S.distinct_records(S.valid_rows(raw, extra=("arrival_ts",)))
+
+
+def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``valid_records`` written under the checkpoint directory, so the plans
+    that read them several times never parse a message twice."""
+    return materialize(spark, valid_records(spark, data_dir), "valid")
 
 
 def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:

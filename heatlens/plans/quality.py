@@ -10,7 +10,7 @@ from heatlens.operators import ingest as I
 from heatlens.operators import quality as Q
 from heatlens.operators import snapshots as S
 from heatlens.operators import store as K
-from heatlens.plans.common import classified_table, messages, valid_table
+from heatlens.plans.common import classified_table, messages, valid_records, valid_table
 from heatlens.plans.heat import latest_heat
 from heatlens.sources.tables import read_table
 
@@ -40,22 +40,22 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title: raw heat at its earliest and latest snapshot and growth per day."""
-    return Q.title_counter_growth(valid_table(spark, data_dir))
+    return Q.title_counter_growth(valid_records(spark, data_dir))
 
 
 def title_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose snapshots carry more than one spelling of the title."""
-    return Q.title_name_changes(valid_table(spark, data_dir))
+    return Q.title_name_changes(valid_records(spark, data_dir))
 
 
 def titles_never_snapshotted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue titles without any valid snapshot."""
-    return Q.titles_never_snapshotted(read_table(spark, data_dir, "titles"), valid_table(spark, data_dir))
+    return Q.titles_never_snapshotted(read_table(spark, data_dir, "titles"), valid_records(spark, data_dir))
 
 
 def unknown_snapshot_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with valid snapshots that the catalogue lacks."""
-    return Q.unknown_snapshot_titles(valid_table(spark, data_dir), read_table(spark, data_dir, "titles"))
+    return Q.unknown_snapshot_titles(valid_records(spark, data_dir), read_table(spark, data_dir, "titles"))
 
 
 def json_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +86,4 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title: how long its valid snapshots took to arrive."""
-    return I.arrival_delay_by_title(valid_table(spark, data_dir))
+    return I.arrival_delay_by_title(valid_records(spark, data_dir))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens.operators import windows as W
-from heatlens.plans.common import classified_table, scored_table, valid_table
+from heatlens.plans.common import classified_table, scored_table, valid_records, valid_table
 from heatlens.sources.tables import read_table
 
 
 def sliding_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid snapshot in each 3-hour window (1-hour slide) holding it."""
-    return W.window_rows(valid_table(spark, data_dir))
+    return W.window_rows(valid_records(spark, data_dir))
 
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_window_heat_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window: sum and maximum of raw heat."""
-    return W.window_heat_sum(valid_table(spark, data_dir))
+    return W.window_heat_sum(valid_records(spark, data_dir))
 
 
 def sliding_window_heat_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
