@@ -78,15 +78,16 @@ class ErrorLogReport:
 def error_log(spark: SparkSession, log: DataFrame, out_dir: str, needle: str = "error",
               second_needle: str = "Error") -> ErrorLogReport:
     """Lines mentioning ``needle``: counted, the first ten by position, and
-    saved as Parquet that reloads to the same rows; also the lines with
-    ``second_needle``."""
+    saved as Parquet that reloads to the same rows.  The lines with
+    ``second_needle`` are saved beside them."""
     hits = X.lines_containing(log, needle).select("position", "file", "line")
     hits.write.mode("errorifexists").parquet(f"{out_dir}/matches")
     saved = spark.read.parquet(f"{out_dir}/matches")
     n = saved.count()
     first = [r.asDict() for r in X.first_lines(saved, 10).collect()]
     second = X.lines_containing(log, second_needle).select("position", "file", "line")
-    return ErrorLogReport(n, first, saved, second)
+    second.write.mode("errorifexists").parquet(f"{out_dir}/second_matches")
+    return ErrorLogReport(n, first, saved, spark.read.parquet(f"{out_dir}/second_matches"))
 
 
 def error_log_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,15 +51,17 @@ def stream_scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A timestamped notice per distinct record, ten printed per batch."""
+    """A timestamped notice per distinct record, ten printed per batch.
+
+    The stream's state remembers every seq, so a copy in a later batch gives no second notice."""
     work = new_work_dir(spark, "notices")
 
     def write(batch, batch_id):
-        rows = J.notices(batch.dropDuplicates(["seq"]))
+        rows = J.notices(batch)
         rows.select("notice").show(10, truncate=False)
         rows.write.mode("overwrite").parquet(f"{work}/out/batch_id={batch_id}")
 
-    q = (message_stream(spark, data_dir).select("seq", "arrival_ts").writeStream.foreachBatch(write)
+    q = (message_stream(spark, data_dir).select("seq", "arrival_ts").dropDuplicates(["seq"]).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out").select("seq", "notice")

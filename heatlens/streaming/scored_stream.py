@@ -34,11 +34,14 @@ def run_scored_stream(spark: SparkSession, messages: DataFrame, out_path: str, c
 def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str = "batch=") -> None:
     """Write a micro-batch of scored rows into one folder per UTC arrival
     hour, ``<root>/<prefix><yyyy-MM-ddTHH>``; inside it the micro-batch has
-    its own sub-folder, so writing a batch again replaces only its files."""
+    its own sub-folder, so writing a batch again replaces only its files.
+    ``prefix`` is a partition column's name and ``=``."""
+    if len(prefix) < 2 or prefix.find("=") != len(prefix) - 1:
+        raise ValueError("prefix must be a name followed by '='")
     rows = (batch.withColumn("batch_start", utc_hour_start(F.col("arrival_ts")))
             .withColumn("_hour", F.translate(F.substring(utc_text(F.col("batch_start")), 1, 13), " ", "T"))
             .withColumn("_part", F.lit(int(batch_id))))
-    col = prefix.rstrip("=") or "batch"
+    col = prefix[:-1]
     # Range-partitioned on (hour, seq): each task holds a contiguous run of
     # hours, so a replay spanning many hours writes about one file per hour,
     # while one busy hour is still cut into balanced slices.
