@@ -408,3 +408,10 @@ p AS (SELECT topic, kafka_partition, kafka_offset,
 SELECT topic, kafka_partition, prev + 1 AS first_missing, kafka_offset - 1 AS last_missing,
        kafka_offset - prev - 1 AS missing
 FROM p WHERE kafka_offset - prev - 1 > 0"""
+
+COMPACT_HEAT_STORE_SQL = """
+SELECT row_key, json, batch_id FROM (
+  SELECT row_key, json, batch_id, write_id FROM heat_store_batches
+  UNION ALL SELECT row_key, json, NULL, NULL FROM heat_store)
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY batch_id DESC NULLS LAST, write_id DESC NULLS LAST) = 1
+"""

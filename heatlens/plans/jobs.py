@@ -16,6 +16,7 @@ from heatlens.operators import text as X
 from heatlens.plans.common import messages
 from heatlens.session import materialize, new_work_dir
 from heatlens.sources import files
+from heatlens.sources.kv_store import KeyValueStore
 from heatlens.sources.tables import read_table
 
 
@@ -51,6 +52,16 @@ def heat_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "heat_store"), out)
 
 
+def compact_heat_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the key-value table with all its batches into one partition of
+    current rows; returns them with the batch that wrote each."""
+    work = new_work_dir(spark, "heat-store")
+    history = KeyValueStore(spark, f"{work}/history")
+    history.initialize(read_table(spark, data_dir, "heat_store").select("row_key", "json"))
+    history.restore(read_table(spark, data_dir, "heat_store_batches"))
+    return history.compact_to(f"{work}/current").last_writes()
+
+
 def word_count_to_text(lines: DataFrame, out_path: str) -> DataFrame:
     """Count space-separated tokens and write ``(word,count)`` text lines.
 

@@ -4,8 +4,11 @@ Rows are stored in partitions ``batch=<n>``: the starting rows in
 ``batch=-1`` and each streaming micro-batch in its own partition, written
 with dynamic partition overwrite.  Writing a batch id again replaces only
 that partition, so a replayed micro-batch leaves the table as it was.  The
-current table takes, per row key, the row of the highest batch; compacting
-writes that result out as a new starting table.
+current table takes, per row key, the row of the highest batch.
+
+Compacting writes that result as the starting rows of a new table, and the
+scoring job goes on there.  Each row keeps the number of the batch that wrote
+it (``written_in``), so an old batch that runs again doesn't overrule it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INITIAL_BATCH = -1
+SCHEMA = "row_key string, json string, written_in long, batch long"
 
 
 class KeyValueStore:
@@ -22,29 +26,47 @@ class KeyValueStore:
         self.path = path.rstrip("/")
 
     def _write(self, records: DataFrame, batch_id: int) -> None:
-        rows = records.select("row_key", "json").withColumn("batch", F.lit(int(batch_id))).hint("rebalance")
+        written_in = F.col("batch_id") if "batch_id" in records.columns else F.lit(None)
+        self._write_batches(records.select("row_key", "json", written_in.cast("long").alias("written_in"),
+                                           F.lit(int(batch_id)).alias("batch")).hint("rebalance"))
+
+    def _write_batches(self, rows: DataFrame) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
 
     def initialize(self, rows: DataFrame) -> None:
-        """Start the table with existing rows (one per row key)."""
+        """Start the table with existing rows (one per row key), and the
+        ``batch_id`` that wrote each if they have one."""
         self._write(rows, INITIAL_BATCH)
 
+    def restore(self, writes: DataFrame) -> None:
+        """Write exported records of many batches, each to its own partition.
+        Of several writes to a row key in one batch the largest ``write_id`` counts."""
+        last = writes.groupBy("row_key", "batch_id").agg(F.max_by(F.struct("json"), "write_id").alias("last"))
+        self._write_batches(last.select("row_key", "last.json", F.lit(None).cast("long").alias("written_in"),
+                                        F.col("batch_id").alias("batch")).hint("rebalance", "batch"))
+
     def upsert(self, records: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of records (at most one per row key)."""
         self._write(records, batch_id)
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(SCHEMA).parquet(self.path)
 
     def current(self) -> DataFrame:
         """One row per row key: its most recent write."""
-        latest = F.max_by(F.col("json"), F.col("batch"))
-        return self.history().groupBy("row_key").agg(latest.alias("json"))
+        return self.last_writes().select("row_key", "json")
+
+    def last_writes(self) -> DataFrame:
+        """The current rows with the ``batch_id`` that wrote each, null for starting rows."""
+        written = F.coalesce("written_in", "batch")
+        last = F.max_by(F.struct("json", written.alias("by")), F.struct(written, "batch"))
+        batch_id = F.when(F.col("last.by") != INITIAL_BATCH, F.col("last.by")).alias("batch_id")
+        return self.history().groupBy("row_key").agg(last.alias("last")).select("row_key", "last.json", batch_id)
 
     def compact_to(self, path: str) -> "KeyValueStore":
         """Write the current rows as the starting rows of a new table at
         ``path``, so reads no longer scan every batch's partition."""
         fresh = KeyValueStore(self.spark, path)
-        fresh.initialize(self.current())
+        fresh.initialize(self.last_writes())
         return fresh

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("snapshot_messages", "titles", "heat_store", "job_log", "comment_lines", "user_tags")
+TABLES = ("snapshot_messages", "titles", "heat_store", "heat_store_batches", "job_log", "comment_lines", "user_tags")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

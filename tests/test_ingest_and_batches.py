@@ -60,6 +60,25 @@ def test_store_compaction_keeps_current_rows(spark):
     assert {r.batch for r in c.history().select("batch").distinct().collect()} == {-1}
 
 
+def test_writing_goes_on_after_compaction(spark):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "row_key string, json string")
+
+    work = new_work_dir(spark, "t-compact-again")
+    s = KeyValueStore(spark, f"{work}/a")
+    s.initialize(rows(("k0", "start"), ("k1", "start")))
+    s.upsert(rows(("k1", "b4"), ("k2", "b4")), 4)
+    s.upsert(rows(("k1", None)), 5)
+    c = s.compact_to(f"{work}/b")
+    want = {("k0", "start", None), ("k1", None, 5), ("k2", "b4", 4)}
+    assert set(map(tuple, c.last_writes().collect())) == want
+    c.upsert(rows(("k1", "b4"), ("k2", "b4")), 4)  # an old batch runs again
+    assert set(map(tuple, c.last_writes().collect())) == want
+    assert set(map(tuple, c.compact_to(f"{work}/c").last_writes().collect())) == want
+    c.upsert(rows(("k1", "b6")), 6)
+    assert dict(map(tuple, c.current().collect())) == {"k0": "start", "k1": "b6", "k2": "b4"}
+
+
 def test_rank_moves_against_brute_force(spark):
     import random
     rnd = random.Random(11)
