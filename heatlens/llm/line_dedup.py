@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import SPACES, broadcast_up_to, text_key
+from heatlens.llm.common import SPACES, text_key
 from heatlens.session import materialize
 
 SKETCH_BITS = 12
@@ -62,8 +62,10 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str
         ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))))
     hits = materialize(spark, extra.groupBy("id", "key").agg(
         F.collect_set("at").alias("_drop"), F.sum("chars").alias("_chars")), "widespread-lines")
-    hits = hits.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_drop", "_chars")
-    joined = docs.join(broadcast_up_to(hits, 50_000), docs[id_col].eqNullSafe(hits["_id"])
+    # Boilerplate stands in a fixed part of all documents, so the list is too long to broadcast. It
+    # is hashed in each partition, which spares a sort of the texts.
+    hits = hits.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_drop", "_chars").hint("shuffle_hash")
+    joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_id"])
                        & (text_key(docs[text_col]) == hits["_key"]), "left")
     cut = F.col("_drop").isNotNull() & (F.col("_chars") <= max_removed_share * F.length(text_col))
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
