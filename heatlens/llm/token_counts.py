@@ -37,17 +37,19 @@ class SplicedCounter:
         self.joined = {pair for name, one in zip(names, single) if not one for pair in zip(name, name[1:])}
 
     def count(self, text: str) -> int:
-        data = text.encode()
-        if len(data) <= self.window:
+        if len(text.encode()) <= self.window:
             return len(self.pieces.encode(text))
+        # Pieces spell a space as "▁", so the model can't tell the two apart; offsets need one length for both.
+        data = text.replace("▁", " ").encode()
         left, size = 0, self.window
         starts = self._starts(data, left, size)
-        if starts is None:  # the model rewrites texts, so offsets can't be told from its pieces
-            return len(self.pieces.encode(text))
         total, cut, overlap = 0, 0, self.overlap
-        while left + size < len(data):
+        while starts is not None and left + size < len(data):
             right = _char_start(data, left + size - overlap)
             others = self._starts(data, right, self.window)
+            if others is None:
+                starts = None
+                break
             at = self._splice(data, starts, others, max(cut, right))
             if at is not None:
                 total += int(np.searchsorted(starts, at) - np.searchsorted(starts, cut))
@@ -57,6 +59,8 @@ class SplicedCounter:
             else:
                 size, overlap = 2 * size, self.overlap
                 starts = self._starts(data, left, size)
+        if starts is None:  # the model rewrites this text, so offsets can't be told from its pieces
+            return len(self.pieces.encode(text))
         return total + len(starts) - int(np.searchsorted(starts, cut))
 
     def _starts(self, data: bytes, start: int, size: int) -> np.ndarray | None:
