@@ -4,8 +4,8 @@
   aggregation, so a line of any number of copies costs each task one small sketch.
 - Lines whose estimate is near the threshold get an exact count of distinct sites.
 - The first document with such a line keeps it, so no text is lost from the corpus.
-- A document that would lose most of its text isn't a page with boilerplate but a
-  copy of another one; it stays whole, for near-duplicate removal to judge.
+- A document that would lose practically all of its text isn't a page with boilerplate
+  but a copy of another one; it stays whole, for near-duplicate removal to judge.
 """
 
 from __future__ import annotations
@@ -48,12 +48,13 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", site_col: str = "source",
-                            min_sites: int = 5, min_chars: int = 10, max_removed_share: float = 0.5) -> DataFrame:
+                            min_sites: int = 5, min_chars: int = 10, max_removed_share: float = 0.95) -> DataFrame:
     """``docs`` without lines that stand on at least ``min_sites`` distinct sites; adds ``n_removed_lines``.
 
     Lines are compared without case and outer white space. Those of fewer than
     ``min_chars`` characters stay. No document is dropped, and a null or empty text
-    stays as it is. A null site counts as one site. Rows with equal id and text are
+    stays as it is, as does one of which more than ``max_removed_share`` would go, line
+    ends included. A null site counts as one site. Rows with equal id and text are
     treated alike; a line repeated inside the first document with it stays.
     """
     spark = docs.sparkSession
@@ -61,13 +62,13 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str
     extra = lines.join(widespread_lines(lines, min_sites), ["h1", "h2"]).where(
         ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))))
     hits = materialize(spark, extra.groupBy("id", "key").agg(
-        F.collect_set("at").alias("_drop"), F.sum("chars").alias("_chars")), "widespread-lines")
+        F.collect_set("at").alias("_drop"), F.sum(F.col("chars") + 1).alias("_chars")), "widespread-lines")
     # Boilerplate stands in a fixed part of all documents, so the list is too long to broadcast. It
     # is hashed in each partition, which spares a sort of the texts.
     hits = hits.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_drop", "_chars").hint("shuffle_hash")
     joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_id"])
                        & (text_key(docs[text_col]) == hits["_key"]), "left")
-    cut = F.col("_drop").isNotNull() & (F.col("_chars") <= max_removed_share * F.length(text_col))
+    cut = F.col("_drop").isNotNull() & (F.col("_chars") <= max_removed_share * (F.length(text_col) + 1))
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
     return joined.withColumn("n_removed_lines", F.when(cut, F.size("_drop")).otherwise(0)).withColumn(
         text_col, F.when(cut, left).otherwise(F.col(text_col))).select(*docs.columns, "n_removed_lines")

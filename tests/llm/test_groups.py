@@ -82,6 +82,17 @@ def test_lines_on_many_sites_go_but_for_one(spark):
     assert line_dedup.remove_widespread_lines(docs.limit(0)).count() == 0
 
 
+def test_template_longer_than_the_own_text_goes(spark):
+    template = "\n".join(f"line {k} of the template that all sites share" for k in range(20))
+    rows = [(i, f"{template}\nown text number {i} of this page, kept in any case", f"s{i}") for i in range(8)]
+    rows += [(20, template, "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert got[0] == rows[0][1]
+    assert all(got[i] == rows[i][1].split("\n")[-1] for i in range(1, 8))
+    assert got[20] == template  # a whole copy
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(n * 1000 + i, f"line on {n} sites", f"s{i}") for n in (195, 199, 200, 201, 230) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
