@@ -61,8 +61,10 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str
     lines = materialize(spark, document_lines(docs, text_col, id_col, site_col, min_chars), "lines")
     extra = lines.join(widespread_lines(lines, min_sites), ["h1", "h2"]).where(
         ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))))
-    hits = materialize(spark, extra.groupBy("id", "key").agg(
-        F.collect_set("at").alias("_drop"), F.sum(F.col("chars") + 1).alias("_chars")), "widespread-lines")
+    # A set, since repeated rows give each of their lines once a copy.
+    found = extra.groupBy("id", "key").agg(F.collect_set(F.struct("at", "chars")).alias("found"))
+    hits = materialize(spark, found.select("id", "key", F.col("found.at").alias("_drop"), F.aggregate(
+        "found", F.lit(0), lambda total, line: total + line["chars"] + 1).alias("_chars")), "widespread-lines")
     # Boilerplate stands in a fixed part of all documents, so the list is too long to broadcast. It
     # is hashed in each partition, which spares a sort of the texts.
     hits = hits.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_drop", "_chars").hint("shuffle_hash")

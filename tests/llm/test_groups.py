@@ -93,6 +93,17 @@ def test_template_longer_than_the_own_text_goes(spark):
     assert got[20] == template  # a whole copy
 
 
+def test_repeated_rows_lose_lines_like_single_ones(spark):
+    line = "This line stands on every site."
+    rows = [(i, f"{line}\n{f'own words {i} ' * 6}", f"s{i}") for i in range(8)]
+    rows += [rows[5]] * 7 + [(None, f"{line}\n{'no id here ' * 6}", "s1")] * 7
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = line_dedup.remove_widespread_lines(docs).collect()
+    assert len(got) == len(rows)
+    assert {(r.doc_id, r.n_removed_lines) for r in got} == {(i, int(i != 0)) for i in [*range(8), None]}
+    assert all(r.doc_id == 0 or line not in r.text for r in got)
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(n * 1000 + i, f"line on {n} sites", f"s{i}") for n in (195, 199, 200, 201, 230) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
