@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import SPACES, text_key
+from heatlens.llm.common import SPACES, settled, text_key
 from heatlens.session import materialize
 
 SKETCH_BITS = 12
@@ -22,14 +22,19 @@ SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def document_lines(docs: DataFrame, text_col: str, id_col: str, site_col: str, min_chars: int) -> DataFrame:
-    """A narrow row for each line of at least ``min_chars`` characters: two hashes, site, document, position and length."""
-    line = F.lower(F.btrim("line", F.lit(SPACES)))
+    """A narrow row for each line that isn't blank: two hashes, site, document, positions and length.
+
+    ``at`` counts all lines of the text, ``place`` those that aren't blank. ``short``
+    lines have fewer than ``min_chars`` characters.
+    """
+    line = F.lower(F.btrim("row.line", F.lit(SPACES)))
+    rows = F.filter(F.transform(F.split(text_col, "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
+                    lambda row: F.btrim(row["line"], F.lit(SPACES)) != "")
     return docs.select(
         F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.xxhash64(site_col).alias("site"),
-        F.posexplode(F.split(text_col, "\n")).alias("at", "line"),
-    ).select("id", "key", "site", "at", F.length("line").alias("chars"), F.length(line).alias("own_chars"),
-             F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"),
-             ).where(F.col("own_chars") >= min_chars).drop("own_chars")
+        F.posexplode(rows).alias("place", "row"),
+    ).select("id", "key", "site", "place", "row.at", F.length("row.line").alias("chars"), (F.length(line) < min_chars).alias("short"),
+             F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -52,7 +57,8 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str
     """``docs`` without lines that stand on at least ``min_sites`` distinct sites; adds ``n_removed_lines``.
 
     Lines are compared without case and outer white space. Those of fewer than
-    ``min_chars`` characters stay. No document is dropped, and a null or empty text
+    ``min_chars`` characters often agree by chance; they go only in a run of such lines
+    with a longer one, blank lines aside. Blank lines stay. No document is dropped, and a null or empty text
     stays as it is, as does one of which more than ``max_removed_share`` would go, line
     ends included. A null site counts as one site. Rows with equal id and text are
     treated alike; a line repeated inside the first document with it stays.
@@ -62,7 +68,12 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str
     extra = lines.join(widespread_lines(lines, min_sites), ["h1", "h2"]).where(
         ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))))
     # A set, since repeated rows give each of their lines once a copy.
-    found = extra.groupBy("id", "key").agg(F.collect_set(F.struct("at", "chars")).alias("found"))
+    found = extra.groupBy("id", "key").agg(F.sort_array(F.collect_set(F.struct("place", "at", "chars", "short"))).alias("found"))
+    # Neighbours share the difference of their place in the text and in the list.
+    found = settled(found, found=F.transform("found", lambda line, i: F.struct(
+        (line["place"] - i).alias("run"), line["at"].alias("at"), line["chars"].alias("chars"), line["short"].alias("short"))))
+    found = settled(found, runs=F.array_distinct(F.filter("found", lambda line: ~line["short"])["run"])).where(F.size("runs") > 0)
+    found = settled(found, found=F.filter("found", lambda line: F.array_contains("runs", line["run"])))
     hits = materialize(spark, found.select("id", "key", F.col("found.at").alias("_drop"), F.aggregate(
         "found", F.lit(0), lambda total, line: total + line["chars"] + 1).alias("_chars")), "widespread-lines")
     # Boilerplate stands in a fixed part of all documents, so the list is too long to broadcast. It

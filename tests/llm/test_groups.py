@@ -104,6 +104,16 @@ def test_repeated_rows_lose_lines_like_single_ones(spark):
     assert all(r.doc_id == 0 or line not in r.text for r in got)
 
 
+def test_short_lines_go_beside_removed_ones(spark):
+    menu = "Home\n\nLog in\nThis line stands on every site.\n \nShare"
+    rows = [(i, f"Yes.\nown words {f'{i} of this page ' * 9}\n{menu}\nmore own words {i}\nHome\nend of {i}", f"s{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = {r.doc_id: r for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert got[0].text == rows[0][1]
+    for i in range(1, 8):
+        assert got[i].text == rows[i][1].replace(menu, "\n ") and got[i].n_removed_lines == 4
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(n * 1000 + i, f"line on {n} sites", f"s{i}") for n in (195, 199, 200, 201, 230) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
