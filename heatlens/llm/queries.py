@@ -1,17 +1,17 @@
 """The training-data operators applied to a folder of tables.
 
-Each query reads ``documents``, ``pages``, ``labels`` or ``benchmark`` from
-``<data_dir>/<name>.parquet`` and judges every row.
+Each query reads ``documents``, ``pages``, ``labels``, ``benchmark`` or ``embeddings``
+from ``<data_dir>/<name>.parquet`` and judges every row.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatlens.llm import decontaminate, language, line_dedup, mixing, quality_rules, secrets, simhash, token_counts, toxicity, url_rules
+from heatlens.llm import clusters, decontaminate, language, line_dedup, mixing, quality_rules, repeats, secrets, shards, simhash, token_counts, toxicity, url_rules
 from heatlens.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
@@ -112,3 +112,37 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_languages(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of eight shards of nearly equal bytes holds each document, and its place there.
+
+    ``law`` says what the shards have in common; ``grown_shard`` is for laws under which a
+    document keeps its shard when there are more of them, and null here.
+    """
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    placed = shards.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), 8)
+    return placed.select("doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each vector after five rounds of k-means, its squared distance, and a digest of the centroid."""
+    found, groups = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), k=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    groups = groups.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                           F.sum("inertia").over(Window.partitionBy()).alias("inertia"), digest.alias("centroid_sha256"))
+    return found.join(F.broadcast(groups), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each document, the longest one, and digests of all runs and of the text without repeats."""
+    found = repeats.collapse_repeats(docs.select("doc_id", "text"))
+    longest = F.get(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], F.signum(b["length"] - a["length"])).when(
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
