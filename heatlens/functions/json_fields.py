@@ -54,15 +54,26 @@ def snapshot_schema(variant_fields: tuple[str, ...] = ("id",)) -> str:
 def parse_object(text: Column, schema: str) -> Column:
     """An array with one struct, null unless ``text`` is exactly one JSON object.
 
-    The text is parsed as the only element of a JSON array. So a second value or
-    a brace too many after the object fails the parse or adds an element, where a
-    parser for one value would stop at the object's end.  Explode the array to
-    keep the parse in one place.
+    The text is parsed as the first of two elements of a JSON array; the second one holds
+    the text's hash. A parser for one value would stop at the object's end, and one for an
+    array at the first ``]``. Here whatever follows the object fails the parse, adds an
+    element or cuts the second one off. Explode the array to keep the parse in one place,
+    and select the fields of ``schema``, since ``_end`` is one too.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]')),
+                           f"array<struct<{schema}, _end string>>",
                            {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     opens = F.btrim(text, F.lit(JSON_BLANKS)).startswith("{")
-    return F.transform(F.array(elements), lambda e: F.when(opens & (F.size(e) == 1), F.get(e, F.lit(0))))
+    return F.transform(F.array(elements), lambda e: F.when(
+        opens & (F.size(e) == 2) & (F.get(e, F.lit(1))["_end"] == mark), F.get(e, F.lit(0))))
+
+
+def number_text(text: Column, key: str, value: Column) -> Column:
+    """The number under ``key`` as it is spelled in the JSON ``text``; ``value`` is the parsed number."""
+    spelled = F.regexp_extract_all(text, F.lit(f'"{key}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.coalesce(F.element_at(F.filter(spelled, lambda t: t.try_cast("double") == value.try_cast("double")), -1),
+                      F.get_json_object(text, f"$.{key}"))
 
 
 def variant_type(v: Column) -> Column:

@@ -16,6 +16,7 @@ from heatlens.functions import heat as H
 from heatlens.functions.json_fields import (
     COUNTERS,
     SNAPSHOT_FIELDS,
+    number_text,
     parse_object,
     snapshot_schema,
     strict_int32,
@@ -54,8 +55,9 @@ def parse_fields(messages: DataFrame) -> DataFrame:
                                F.explode(parse_object(F.col("value"), schema)).alias("_o"))
     obj = F.col("_o").isNotNull()
     id_type = variant_type(F.col("_o.id"))
-    # An integer beyond 38 digits is a double as a VARIANT; its digits stand in the message.
-    id_text = F.when(id_type == "DOUBLE", F.get_json_object("value", "$.id")).otherwise(F.col("_o.id").cast("string"))
+    # As a VARIANT, 5.0 is 5 and an integer of over 38 digits is a double, so their text is taken from the message.
+    id_text = F.when((id_type == "DOUBLE") | id_type.startswith("DECIMAL"), number_text(F.col("value"), "id", F.col("_o.id"))
+                     ).otherwise(F.col("_o.id").cast("string"))
     id_is_string = F.coalesce(id_type == F.lit("STRING"), F.lit(False))
     fields = [(id_text if f == "id" else F.col(f"_o.{f}")).alias(f) for f in SNAPSHOT_FIELDS]
     return exploded.select(*messages.columns, obj.alias("is_object"), *fields, id_is_string.alias("_id_is_string"))

@@ -26,7 +26,7 @@ def _record_fields(store: DataFrame) -> DataFrame:
     """One parse per row: each record key as a VARIANT, plus is_record."""
     schema = ", ".join(f"{k} variant" for k in RECORD_KEYS)
     x = store.select("*", F.explode(parse_object(F.col("json"), schema)).alias("_o"))
-    return x.select(*store.columns, "_o.*", F.col("_o").isNotNull().alias("is_record"))
+    return x.select(*store.columns, *[f"_o.{k}" for k in RECORD_KEYS], F.col("_o").isNotNull().alias("is_record"))
 
 
 def _string_value(key: str):

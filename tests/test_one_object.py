@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatlens.functions.text import normalized_tag
-from heatlens.operators import quality, snapshots
+from heatlens.operators import quality, snapshots, store
 from tests.helpers import messages_df, snapshot
 
 GOOD = snapshot("A", 0, range(9))
@@ -17,6 +17,8 @@ CASES = [
     (f"{GOOD} {GOOD}", "not_object"), (GOOD + "{}", "not_object"), (f"{GOOD},{GOOD}", "not_object"), (GOOD + "}", "not_object"),
     (GOOD.replace('"', "'"), "not_object"), (f"[{GOOD}]", "not_object"), ("NaN", "not_object"), ("null", "not_object"),
     ("", "not_object"), (None, "not_object"), ('{"id": NaN}', "not_object"), ("{}", "bad_id"), (GOOD.replace('"A"', "1e3"), "bad_id"),
+    (GOOD + "]", "not_object"), (GOOD + "] junk", "not_object"), (GOOD + '],[{"id":"b"}', "not_object"), (GOOD + "/**/", "not_object"),
+    (GOOD.replace('"A"', "5.0"), "bad_id"), (GOOD.replace('"A"', "100.00"), "bad_id"), (GOOD.replace('"A"', "100"), None),
 ]
 
 
@@ -28,6 +30,20 @@ def test_reasons(spark, wrapped):
     assert {r.seq: r.id for r in found}[2] == LONG_ID
 
 
+def test_ids_keep_their_text(spark):
+    ids = ["5.0", "100.00", "1e2", "1E+2", "-7", LONG_ID, "12345678901234567890", "true"]
+    table = messages_df(spark, [(i, GOOD.replace('"A"', text), 0) for i, text in enumerate(ids)])
+    assert {r.seq: r.id for r in snapshots.parsed_snapshots(table).collect()} == dict(enumerate(ids))
+
+
+def test_stored_records_are_one_object(spark):
+    record = json.dumps({k: "1" for k in ("title", "score", "awaiting", "watching", "seen", "comment_count", "total_heat")})
+    texts = [record, record + "]", record + "],[{}", record + "{}", f"[{record}]"]
+    rows = spark.createDataFrame([(str(i), t, None) for i, t in enumerate(texts)], "row_key string, json string, cell_ts timestamp")
+    assert {r.row_key: r.is_record for r in store.decode_records(rows).collect()} == {str(i): i == 0 for i in range(len(texts))}
+    assert {r.row_key for r in store.malformed_records(rows).collect()} == {"1", "2", "3", "4"}
+
+
 def test_repeated_keys_count_once(spark):
     # Made-up messages with keys repeated at both levels.
     values = ['{"a": 1, "a": null, "b": {"c": 1, "c": 2}}', '{"a": 1, "b": null}', '{"a": 1}}', json.dumps([{"a": 1}])]
