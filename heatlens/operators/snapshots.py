@@ -185,10 +185,10 @@ def latest_scored(valid: DataFrame, rate: float = H.DECAY_RATE,
             .select(*LATEST_COLUMNS))
 
 
-def encode_records(latest: DataFrame) -> DataFrame:
-    """(row_key, json) records: a JSON object of strings in the store's key
-    order; null title, score or total heat leave their key out."""
-    record = F.struct(
+def record_json() -> Column:
+    """A scored snapshot as the store's JSON object of strings; a null title,
+    score or total heat leaves its key out."""
+    return F.to_json(F.struct(
         F.col("title").alias("title"),
         F.col("score").alias("score"),
         F.col("awaiting").cast("string").alias("awaiting"),
@@ -196,8 +196,12 @@ def encode_records(latest: DataFrame) -> DataFrame:
         F.col("seen").cast("string").alias("seen"),
         F.col("comment_total").cast("string").alias("comment_count"),
         H.fixed6_text(F.col("total_heat")).alias("total_heat"),
-    )
-    return latest.select(F.col("id").alias("row_key"), F.to_json(record).alias("json"))
+    ))
+
+
+def encode_records(latest: DataFrame) -> DataFrame:
+    """(row_key, json) records of the latest scored snapshots."""
+    return latest.select(F.col("id").alias("row_key"), record_json().alias("json"))
 
 
 def heat_with_catalogue(latest: DataFrame, titles: DataFrame) -> DataFrame:

@@ -415,3 +415,57 @@ SELECT row_key, json, batch_id FROM (
   UNION ALL SELECT row_key, json, NULL, NULL FROM heat_store)
 QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY batch_id DESC NULLS LAST, write_id DESC NULLS LAST) = 1
 """
+
+
+MESSAGE_INTAKE_JOB_SQL = """WITH r AS (
+  SELECT * FROM snapshot_messages
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY seq) = 1
+)
+SELECT topic, kafka_partition, kafka_offset,
+       row_number() OVER (ORDER BY arrival_ts, topic, kafka_partition, kafka_offset) AS arrival_no, msg_key, value, arrival_ts
+FROM r"""
+
+HEAT_HISTORY_RESTATEMENT_SQL = f"""{_BASE},
+d AS (SELECT *, CAST(floor(time / 86400) AS INTEGER) AS n FROM valid),
+f AS (
+  SELECT id, DATE '1970-01-01' + n AS day,
+         arg_max(raw_heat, (time, seq)) FILTER (WHERE epoch_us(arrival_ts) < (n + 1) * 86400000000) AS published_raw_heat,
+         arg_max(raw_heat, (time, seq)) AS restated_raw_heat,
+         count(*) FILTER (WHERE epoch_us(arrival_ts) >= (n + 1) * 86400000000) AS late_messages
+  FROM d GROUP BY ALL
+)
+SELECT * FROM f WHERE published_raw_heat IS DISTINCT FROM restated_raw_heat"""
+
+DECAY_RATE_BACKTEST_SQL = f"""{_SCORED},
+anchored AS (SELECT *, time - first_value(time) OVER (PARTITION BY id ORDER BY seq) AS age, {_DAY} AS day FROM scored),
+states AS (
+  SELECT id, day, arg_max(raw_heat, seq) AS raw, arg_max(heat_delta, seq) AS delta, arg_max(age, seq) AS age
+  FROM anchored GROUP BY ALL
+),
+pairs AS (
+  SELECT a.day, rate, b.raw - a.raw AS growth, a.raw * exp(-rate * a.age / 864000.0) + a.delta AS heat
+  FROM states a JOIN states b ON a.id = b.id AND b.day = a.day + 1, (SELECT unnest([2.0::DOUBLE, 4.0, 8.0, 16.0]) AS rate)
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY day, rate ORDER BY heat) + (count(*) OVER (PARTITION BY day, rate, heat) - 1) / 2 AS h,
+         rank() OVER (PARTITION BY day, rate ORDER BY growth) + (count(*) OVER (PARTITION BY day, rate, growth) - 1) / 2 AS g
+  FROM pairs WHERE isfinite(heat)
+)
+SELECT day, rate, count(*) AS titles,
+       CASE WHEN min(h) < max(h) AND min(g) < max(g) THEN corr(h, g) END AS agreement
+FROM ranked GROUP BY ALL"""
+
+ERROR_SIGNATURES_SQL = r"""WITH l AS (
+  SELECT file, position, regexp_extract(line, '^(\d\d)/(\d\d)/(\d\d) (\d\d:\d\d:\d\d) ([A-Z]+)( |$)', ['y', 'mo', 'd', 't', 'level']) AS p,
+         regexp_replace(regexp_replace(line, '^\d\d/\d\d/\d\d \d\d:\d\d:\d\d [A-Z]+( |$)', ''), '[0-9]+', '#', 'g') AS pattern
+  FROM job_log
+),
+s AS (SELECT *, TRY_CAST(printf('20%s-%s-%s %s+00', p.y, p.mo, p.d, p.t) AS TIMESTAMPTZ) AS ts FROM l),
+e AS (
+  SELECT file, ts, last_value(CASE WHEN ts IS NOT NULL THEN {'level': p.level, 'pattern': pattern} END IGNORE NULLS)
+                     OVER (PARTITION BY file ORDER BY position) AS event
+  FROM s
+)
+SELECT event.pattern AS pattern, count(ts) AS events, count(*) - count(ts) AS trace_lines, count(DISTINCT file) AS files,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM e WHERE event.level = 'ERROR' GROUP BY ALL"""

@@ -1,6 +1,6 @@
-"""Batch jobs that write their results: the heat backfill into the
-key-value table, the word count to text files and the error-log extract to
-a reloadable binary format."""
+"""Batch jobs that write their results: message intake, the heat backfill and the
+bulk load into the key-value table, the daily history, the word count to text
+files and the error-log extract to a reloadable binary format."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatlens.functions.heat import raw_heat
+from heatlens.operators import history as D
 from heatlens.operators import snapshots as S
 from heatlens.operators import store as K
 from heatlens.operators import text as X
-from heatlens.plans.common import messages
+from heatlens.plans.common import MESSAGES, messages, scored_table, valid_table
 from heatlens.session import materialize, new_work_dir
 from heatlens.sources import files
+from heatlens.sources.bulk_files import write_sorted_files
+from heatlens.sources.intake import MessageIntake
 from heatlens.sources.kv_store import KeyValueStore
 from heatlens.sources.tables import read_table
 
@@ -62,6 +65,29 @@ def compact_heat_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.compact_to(f"{work}/current").last_writes()
 
 
+def message_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every topic partition, once, numbered in one arrival order."""
+    intake = MessageIntake(spark, new_work_dir(spark, "intake"))
+    intake.consume(read_table(spark, data_dir, MESSAGES))
+    return intake.records()
+
+
+def history_bulk_load_job(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """The whole scored history as sorted files of key-value cells, one version for each snapshot."""
+    cells = scored_table(spark, data_dir).select(
+        F.col("id").alias("row_key"), F.col("seq").alias("version"), S.record_json().alias("json"))
+    return write_sorted_files(materialize(spark, cells, "cells"), new_work_dir(spark, "bulk-load") + "/files", files)
+
+
+def heat_history_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily heat figures that late snapshots have changed, corrected in the published history."""
+    history = new_work_dir(spark, "daily-history") + "/days"
+    figures = materialize(spark, D.daily_figures(valid_table(spark, data_dir)), "daily-figures")
+    D.write_days(figures, "published_raw_heat", history)
+    D.correct_days(figures, history)
+    return D.changed_figures(figures)
+
+
 def word_count_to_text(lines: DataFrame, out_path: str) -> DataFrame:
     """Count space-separated tokens and write ``(word,count)`` text lines.
 
