@@ -9,7 +9,7 @@ from heatlens.plans import bags, batches, heat, jobs, models, quality, streams,
 MODULES = (heat, batches, windows, quality, tags, text, bags, models, jobs, streams)
 
 # Plan functions that are building blocks rather than queries of their own.
-HELPERS = {"word_counts", "error_lines", "message_stream"}
+HELPERS = {"word_counts", "error_lines"}
 
 
 def all_queries() -> dict:

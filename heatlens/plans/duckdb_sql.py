@@ -469,3 +469,22 @@ e AS (
 SELECT event.pattern AS pattern, count(ts) AS events, count(*) - count(ts) AS trace_lines, count(DISTINCT file) AS files,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM e WHERE event.level = 'ERROR' GROUP BY ALL"""
+
+CLOSED_HOUR_FEED_SQL = f"""{_BASE},
+m AS (
+  SELECT to_timestamp(floor(time / 3600) * 3600) AS hour_start, id, count(*) AS messages, arg_max(raw_heat, (time, seq)) AS raw_heat
+  FROM valid WHERE epoch_us(arrival_ts) < (floor(time / 3600) + 2) * 3600000000 GROUP BY ALL
+),
+t AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, tagged_at) AS hour_start, title_id AS id, count(*) AS tags, count(DISTINCT user_id) AS taggers
+  FROM user_tags GROUP BY ALL
+)
+SELECT hour_start, id, coalesce(messages, 0) AS messages, raw_heat, coalesce(tags, 0) AS tags, coalesce(taggers, 0) AS taggers
+FROM m FULL JOIN t USING (hour_start, id)"""
+
+TAGS_WITH_HEAT_STREAM_SQL = f"""{_BASE},
+found AS (
+  SELECT tag_id, max(seq) AS seq, arg_max(raw_heat, seq) AS raw_heat
+  FROM user_tags JOIN valid ON id = title_id AND arrival_ts <= tagged_at AND arrival_ts > tagged_at - INTERVAL 24 HOUR GROUP BY ALL
+)
+SELECT tag_id, title_id, user_id, tag, tagged_at, seq, raw_heat FROM user_tags LEFT JOIN found USING (tag_id)"""
