@@ -1,4 +1,4 @@
-"""Words, row keys and size checks shared by the text operators."""
+"""Words, row keys and joins on them, shared by the text operators."""
 
 from __future__ import annotations
 
@@ -33,10 +33,16 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")), F.length(text))
 
 
-def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``rows`` rows.
+def among_rows(docs: DataFrame, listed: DataFrame, how: str, text_col: str, id_col: str) -> DataFrame:
+    """``docs`` joined with rows ``_id`` and ``text_key`` of a list that grows with them.
 
-    Counting runs ``df``, so it should be a written table. Beyond the bound the
-    join shuffles both sides.
+    The list is sorted and merged with the texts at every size. Neither side has to
+    fit in memory, and a small run costs what a large one does for each document.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    listed = listed.select(F.col("_id"), F.col("text_key").alias("_text_key")).hint("merge")
+    return docs.join(listed, docs[id_col].eqNullSafe(listed["_id"]) & (text_key(docs[text_col]) == listed["_text_key"]), how)
+
+
+def without_rows(docs: DataFrame, listed: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """``docs`` without the listed rows."""
+    return among_rows(docs, listed, "left_anti", text_col, id_col)

@@ -1,10 +1,11 @@
 """Documents that hold passages of a benchmark, found despite replaced words.
 
-Fixed masks pick some of nine consecutive words and skip the others. Their hashes
+Fixed masks pick some of a few consecutive words and skip the others. Their hashes
 are joined between documents and benchmark items, so a hit survives changes to the
-skipped words. With the two masks below, any 13 words of which two were replaced
-still share a hash. Around each hit the two texts are then laid side by side and
-their equal words counted.
+skipped words. Each hit carries the words around it, as hashes, and the two texts are laid
+side by side there to count their equal words. So documents are read once and never moved.
+
+A bitmap of fixed size tells first which places of a document can have a partner at all.
 """
 
 from __future__ import annotations
@@ -12,75 +13,96 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import broadcast_up_to, settled, text_key
+from heatlens.llm.common import settled, text_key, without_rows
 from heatlens.session import materialize
 
-# 1: the word counts, 0: it may differ.
-MASKS = ("100101111", "111011001")
-SPAN = len(MASKS[0])
+# 1: the word counts, 0: it may differ. Two replaced words of ten, or one of nine, leave a hash
+# of the three intact wherever they stand.
+MASKS = ("11111", "111011", "11010011")
+WINDOW = 13  # words compared at once
+BEFORE, AFTER = WINDOW - len(MASKS[0]), WINDOW - 1  # how far a window that holds a hit reaches
+SHORTEST, TOLERANT = 5, 9  # words of an item that can match at all, and despite replacements
+BITMAP = 1 << 17  # numbers of 64 bits
+
+
+def word_codes(text: Column) -> Column:
+    """A hash of each run of letters and digits in lower case; null and empty texts have none."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.hash(w))
+
+
+def _surroundings(rows: DataFrame, codes: str) -> DataFrame:
+    """``rows`` once for each word, with its place ``at`` and the codes around it as ``w[0]`` to ``w[20]``, null beyond the text."""
+    def padding(n: int) -> Column:
+        return F.array_repeat(F.lit(None).cast("int"), n)
+
+    padded = settled(rows, _n=F.size(codes), _padded=F.concat(padding(BEFORE), F.col(codes), padding(AFTER)))
+    around = F.arrays_zip(*[F.slice("_padded", i + 1, F.col("_n")).alias(f"w{i}") for i in range(BEFORE + 1 + AFTER)])
+    return padded.select(*[c for c in rows.columns if c != codes], F.posexplode(around).alias("at", "w"))
 
 
-def plain_words(text: Column) -> Column:
-    """Runs of letters and digits in lower case; null and empty texts have none."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _seeds() -> list[Column]:
+    """The hash of the words that each mask picks from the place on."""
+    return [F.xxhash64(F.lit(k), *[F.col("w")[f"w{BEFORE + i}"] for i, c in enumerate(mask) if c == "1"])
+            for k, mask in enumerate(MASKS)]
 
 
-def masked_hashes(rows: DataFrame, words: str) -> DataFrame:
-    """``rows`` without ``words``, once for each position and mask, with ``at`` and ``seed``."""
-    n = F.greatest(F.size(words) - SPAN + 1, F.lit(0))
-    runs = F.arrays_zip(*[F.slice(words, i + 1, n).alias(f"w{i}") for i in range(SPAN)])
-    others = [c for c in rows.columns if c != words]
-    placed = rows.select(*others, F.posexplode(runs).alias("at", "w"))
-    seeds = [F.xxhash64(F.lit(k), *[F.col("w")[f"w{i}"] for i, c in enumerate(mask) if c == "1"])
-             for k, mask in enumerate(MASKS)]
-    return placed.select(*others, "at", F.explode(F.array(*seeds)).alias("seed"))
+def _bits(seed: Column) -> list[tuple[Column, Column]]:
+    """Two places of a bitmap, as number and bit."""
+    return [(F.shiftright(seed, by).bitwiseAND(BITMAP - 1).cast("int"), F.shiftright(seed, by + 17).bitwiseAND(63).cast("int"))
+            for by in (0, 32)]
+
+
+def _bitmap(seeds: DataFrame) -> Column:
+    """All bits of ``seeds``, as one array whatever their number."""
+    places = seeds.select(F.explode(F.array(*[F.struct(n.alias("n"), b.alias("b")) for n, b in _bits(F.col("seed"))])).alias("p"))
+    numbers = places.groupBy(F.col("p.n").cast("long").alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("p.b"))).alias("bits"))
+    every = seeds.sparkSession.range(0, BITMAP, 1, 1).join(numbers, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                       item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                       min_share: float = 0.8) -> DataFrame:
+                       item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that overlap: ids, ``text_key``, ``n_equal`` and ``n_words`` of the overlap.
 
-    An overlap is a stretch of ``window`` words, or the whole item if that is
-    shorter, of which at least ``min_share`` stand at the same places in both. Case
-    and punctuation don't count. Items of fewer than nine words are too short to tell
-    a leak from chance and match nothing; so do null texts. Rows with equal id and
-    text give one row for each item, as do repeated items.
+    An overlap is a stretch of 13 words, or the whole item if that is shorter, of which
+    at least ``min_share`` stand at the same places in both. Items of five to eight
+    words match only in full. Case and punctuation don't count. Items of fewer than five words
+    are too short to tell a leak from chance and match nothing; so do null texts. Rows with
+    equal id and text give one row for each item, as do repeated items.
     """
     spark = docs.sparkSession
-    items = materialize(spark, benchmark.select(F.col(item_col).alias("item"), plain_words(F.col(item_text_col)).alias("words"))
-                        .distinct().withColumn("item_key", F.xxhash64("words")), "benchmark")
-    seeds = materialize(spark, masked_hashes(items.select("item_key", "words"), "words").distinct()
-                        .withColumnRenamed("at", "item_at"), "benchmark-seeds")
-    doc = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
-    found = masked_hashes(doc.select("id", "text_key", plain_words(F.col("text")).alias("words")), "words")
-    hits = found.join(broadcast_up_to(seeds, 1_000_000), "seed").groupBy(
-        "id", "text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"),
-    ).agg(F.min("item_at").alias("from"), F.max("item_at").alias("to"))
-    hits = materialize(spark, hits, "benchmark-hits")
-
-    hit_docs = hits.select("id", "text_key").distinct()
-    texts = doc.join(broadcast_up_to(hit_docs, 100_000), doc["id"].eqNullSafe(hit_docs["id"])
-                     & (doc["text_key"] == hit_docs["text_key"]), "left_semi")
-    texts = texts.dropDuplicates(["id", "text_key"]).select(
-        F.col("id").alias("doc"), F.col("text_key").alias("doc_key"), plain_words(F.col("text")).alias("doc_words"))
-    pairs = hits.join(texts, hits["id"].eqNullSafe(texts["doc"]) & (hits["text_key"] == texts["doc_key"])).join(
-        broadcast_up_to(items, 100_000), "item_key")
-    first = F.greatest(F.col("from") - window, F.lit(0))
-    last = F.least(F.col("to") + SPAN + window, F.size("words"))
-    equal = F.transform(F.sequence(first, last - 1), lambda i: F.when(
-        (i + F.col("shift") >= 0) & (F.get("words", i) == F.get("doc_words", i + F.col("shift"))), 1).otherwise(0))
-    pairs = settled(pairs, equal=equal).select("id", "text_key", "item", "equal", F.least(F.size("equal"), F.lit(window)).alias("n_words"))
+    items = materialize(spark, benchmark.select(F.col(item_col).alias("item"), word_codes(F.col(item_text_col)).alias("codes"))
+                        .distinct().where(F.size("codes") >= SHORTEST).withColumn("item_key", F.xxhash64("codes")), "benchmark")
+    fits = [F.when(F.col("at") + len(mask) <= F.col("n"), seed) for mask, seed in zip(MASKS, _seeds())]
+    seeds = materialize(spark, _surroundings(items.select("item_key", F.size("codes").alias("n"), "codes"), "codes").select(
+        "item_key", F.col("at").alias("item_at"), F.explode(F.array(*fits)).alias("seed")).where("seed IS NOT NULL").distinct(), "benchmark-seeds")
+
+    bitmap = _bitmap(seeds)
+    known = [F.getbit(F.get(bitmap, a[0]), a[1]) + F.getbit(F.get(bitmap, b[0]), b[1]) == 2 for a, b in map(_bits, _seeds())]
+    found = _surroundings(docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
+                                      word_codes(F.col(text_col)).alias("codes")), "codes").where(known[0] | known[1] | known[2])
+    hits = found.select("id", "text_key", F.array(*[F.col("w")[f"w{i}"] for i in range(BEFORE + 1 + AFTER)]).alias("around"),
+                        F.explode(F.array(*_seeds())).alias("seed")).join(seeds, "seed")
+    pairs = hits.join(items, "item_key")
+
+    first = F.greatest(F.col("item_at") - BEFORE, F.lit(0))
+    last = F.least(F.col("item_at") + AFTER, F.size("codes") - 1)
+    equal = F.transform(F.sequence(first, last), lambda i: F.when(
+        F.get("codes", i) == F.get("around", i - F.col("item_at") + BEFORE), 1).otherwise(0))
+    pairs = settled(pairs, equal=equal, n_words=F.least(F.size("codes"), F.lit(WINDOW)))
     sums = F.transform(F.sequence(F.lit(1), F.size("equal") - F.col("n_words") + 1), lambda i: F.aggregate(
         F.slice("equal", i, F.col("n_words")), F.lit(0), lambda a, b: a + b))
-    return settled(pairs, n_equal=F.array_max(sums)).where(F.col("n_equal") >= min_share * F.col("n_words")).groupBy(
+    share = F.when(F.col("n_words") < TOLERANT, 1.0).otherwise(min_share)
+    return settled(pairs, n_equal=F.array_max(sums)).where(F.col("n_equal") >= share * F.col("n_words")).groupBy(
         "id", "text_key", "item").agg(F.max(F.struct("n_equal", "n_words")).alias("best")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "text_key", "best.n_equal", "best.n_words")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that overlap with a benchmark item."""
+    """``docs`` without the documents that overlap with a benchmark item; null texts stay, as do all rows if there are no items.
+
+    Repeated rows are treated alike.
+    """
     leaks = benchmark_overlaps(docs, benchmark, text_col, id_col, **options)
-    leaks = materialize(docs.sparkSession, leaks.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct(), "leaks")
-    return docs.join(broadcast_up_to(leaks, 100_000), docs[id_col].eqNullSafe(leaks["_id"])
-                     & (text_key(docs[text_col]) == leaks["_key"]), "left_anti")
+    return without_rows(docs, leaks.select(F.col(id_col).alias("_id"), "text_key").distinct(), text_col, id_col)

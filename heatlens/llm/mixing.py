@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import broadcast_up_to, text_key, words
+from heatlens.llm.common import text_key, words
 from heatlens.session import materialize
 
 BINS = 1 << 16
@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     targets = source_targets(sizes, weights, total_share, max_repeats).withColumn(
         "certain", F.floor(ratio + 1e-12)).withColumn("budget", F.col("target") - F.col("certain") * F.col("source_size"))
-    targets = broadcast_up_to(materialize(spark, targets.withColumnRenamed("source", "_source"), "targets"), 100_000)
+    targets = materialize(spark, targets.withColumnRenamed("source", "_source"), "targets")
 
     # Large documents, a hundred of a source at most, form bin -1.
     rank = F.col("odds") / inclusion_odds(F.col("size"))
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     spent = ranked.where((F.col("bin") < 0) & large_drawn).groupBy("place").agg(F.sum("size").alias("spent"))
     earlier = F.sum("words").over(Window.partitionBy("place").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
     bins = ranked.where("bin >= 0").groupBy("place", "bin").agg(F.sum("size").alias("words")).withColumn(
-        "earlier", F.coalesce(earlier, F.lit(0))).join(broadcast_up_to(materialize(spark, spent, "spent"), 100_000), "place", "left").select(
+        "earlier", F.coalesce(earlier, F.lit(0))).join(spent, "place", "left").select(
             "place", "bin", (F.col("earlier") + F.coalesce("spent", F.lit(0))).alias("start"))
     drawn = F.when(F.col("bin") < 0, large_drawn).otherwise(F.col("start") + F.col("middle") <= F.col("budget"))
     return ranked.join(bins, ["place", "bin"], "left").select(

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import broadcast_up_to, text_key
+from heatlens.llm.common import among_rows, text_key, without_rows
 from heatlens.llm.components import smallest_reachable
 from heatlens.session import materialize
 
@@ -177,12 +177,8 @@ def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
     order = F.struct(F.col("_id").isNull().alias("none"), "_id", "_key")
     groups = near_duplicate_groups(rows.select("fingerprint", order.alias("order")), max_distance)
     judged = materialize(spark, rows.groupBy("fingerprint", "_id", "_key").agg(F.count("*").alias("n")).join(
-        groups, "fingerprint").select("_id", "_key", (order == F.col("first")).alias("first"), (F.col("n") > 1).alias("repeated"),
+        groups, "fingerprint").select("_id", F.col("_key").alias("text_key"), (order == F.col("first")).alias("first"), (F.col("n") > 1).alias("repeated"),
                                       ).where("repeated or not first"), "near-duplicates")
 
-    def listed(which: DataFrame, how: str) -> DataFrame:
-        which = broadcast_up_to(which, 100_000)
-        return docs.join(which, docs[id_col].eqNullSafe(which["_id"]) & (key == which["_key"]), how)
-
-    repeated = listed(judged.where("first and repeated"), "left_semi").dropDuplicates([id_col, text_col])
-    return listed(judged, "left_anti").unionByName(repeated)
+    repeated = among_rows(docs, judged.where("first and repeated"), "left_semi", text_col, id_col).dropDuplicates([id_col, text_col])
+    return without_rows(docs, judged, text_col, id_col).unionByName(repeated)

@@ -1,5 +1,7 @@
 """Near duplicates, line removal, benchmark overlaps, URL rules and mixing against brute force."""
 
+import itertools
+import math
 import random
 from collections import defaultdict
 
@@ -135,7 +137,7 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
             for at in rng.sample(range(len(passage)), len(passage) * 2 // 13 if n < 4 else 0):
                 passage[at] = "changed"
             text[3:3] = passage
-            leaks |= {(i, n)} if n < 4 else set()
+            leaks.add((i, n))  # the item of five words only as an exact copy
         rows.append((i, " ".join(text).upper()))
     rows += [(90, None), (91, ""), rows[0], (None, " ".join(item[1]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
@@ -148,6 +150,22 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.benchmark_overlaps(docs, tests.limit(0)).count() == 0
 
 
+def test_short_items_are_found_wherever_allowed_words_are_replaced(spark):
+    rows, items, leaks = [], [], set()
+    for n in range(3, 14):
+        item = [f"i{n}w{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        allowed = n - math.ceil(0.8 * n) if n >= 9 else 0
+        for replaced in range(allowed + 2):
+            for places in itertools.combinations(range(n), replaced):
+                text = ["x" if k in places else w for k, w in enumerate(item)]
+                leaks |= {len(rows)} if replaced <= allowed and n >= 5 else set()
+                rows.append((len(rows), " ".join(["before", "it", *text, "after"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == leaks
+
+
 def plain_rule(host, path, rules):
     fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
     return max(fits, default=(0, 0, None, "allow"))[2:]
