@@ -25,6 +25,11 @@ def settled(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in columns], row.alias("_settled")).select("*", "_settled.*").drop("_settled")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, so copies of a text or URL differ by their ids."""
+    return F.xxhash64(*[f.name for f in df.schema if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))])
+
+
 def text_key(text: Column) -> Column:
     """With a document's id, a key that every scan of the table gives alike.
 
@@ -34,15 +39,17 @@ def text_key(text: Column) -> Column:
 
 
 def among_rows(docs: DataFrame, listed: DataFrame, how: str, text_col: str, id_col: str) -> DataFrame:
-    """``docs`` joined with rows ``_id`` and ``text_key`` of a list that grows with them.
+    """``docs``, as a struct ``row`` whose names clash with none, joined with the rows ``_id`` and ``text_key`` of a list.
 
-    The list is sorted and merged with the texts at every size. Neither side has to
-    fit in memory, and a small run costs what a large one does for each document.
+    The list grows with the documents, so it is sorted and merged with the texts at
+    every size. Neither side has to fit in memory, and a small run costs what a large
+    one does for each document.
     """
-    listed = listed.select(F.col("_id"), F.col("text_key").alias("_text_key")).hint("merge")
-    return docs.join(listed, docs[id_col].eqNullSafe(listed["_id"]) & (text_key(docs[text_col]) == listed["_text_key"]), how)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"))
+    joined = rows.join(listed.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("text_key")), how)
+    return joined.drop("id", "key", "_id", "text_key")
 
 
 def without_rows(docs: DataFrame, listed: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """``docs`` without the listed rows."""
-    return among_rows(docs, listed, "left_anti", text_col, id_col)
+    return among_rows(docs, listed, "left_anti", text_col, id_col).select("row.*")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 GRAM = 4
 PROBES = 2
 BITS = 21
+BUCKETS = 64
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -88,10 +89,13 @@ def train_languages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     smallest hashes. A language has at most 1 / ``min_share`` such n-grams, which bounds
     what the driver gets. Rows without a language or text are left out.
     """
+    # Ranked in buckets first, so that no task sorts all documents of a language.
+    in_bucket = Window.partitionBy("_lang", F.pmod(F.xxhash64("_order"), F.lit(BUCKETS))).orderBy("_order", "_id")
     first = Window.partitionBy("_lang").orderBy("_order", "_id")
     chosen = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.xxhash64(id_col).alias("_order")).distinct().withColumn(
-        "_place", F.row_number().over(first)).where(F.col("_place") <= sample)
+        F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.xxhash64(id_col).alias("_order")).distinct()
+    for window in (in_bucket, first):
+        chosen = chosen.withColumn("_place", F.row_number().over(window)).where(F.col("_place") <= sample)
     rows = docs.join(F.broadcast(chosen), (docs[id_col] == chosen["_id"]) & (docs[lang_col] == chosen["_lang"])).select(
         F.col("_lang").alias("lang"), F.col(text_col).alias("text"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import SPACES, settled, text_key
+from heatlens.llm.common import SPACES, among_rows, settled, text_key
 from heatlens.session import materialize
 
 SKETCH_BITS = 12
@@ -53,15 +53,17 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", site_col: str = "source",
-                            min_sites: int = 5, min_chars: int = 10, max_removed_share: float = 0.95) -> DataFrame:
-    """``docs`` without lines that stand on at least ``min_sites`` distinct sites; adds ``n_removed_lines``.
+                            min_sites: int = 5, min_chars: int = 10, max_removed_share: float = 0.95,
+                            count_col: str | None = "n_removed_lines") -> DataFrame:
+    """``docs`` without lines that stand on at least ``min_sites`` distinct sites; adds their number as ``count_col``.
 
     Lines are compared without case and outer white space. Those of fewer than
     ``min_chars`` characters often agree by chance; they go only in a run of such lines
     with a longer one, blank lines aside. Blank lines stay. No document is dropped, and a null or empty text
     stays as it is, as does one of which more than ``max_removed_share`` would go, line
     ends included. A null site counts as one site. Rows with equal id and text are
-    treated alike; a line repeated inside the first document with it stays.
+    treated alike; a line repeated inside the first document with it stays. An input column
+    named ``count_col`` is replaced, so the result can be cleaned again. Without that name no count is added.
     """
     spark = docs.sparkSession
     lines = materialize(spark, document_lines(docs, text_col, id_col, site_col, min_chars), "lines")
@@ -74,14 +76,12 @@ def remove_widespread_lines(docs: DataFrame, text_col: str = "text", id_col: str
         (line["place"] - i).alias("run"), line["at"].alias("at"), line["chars"].alias("chars"), line["short"].alias("short"))))
     found = settled(found, runs=F.array_distinct(F.filter("found", lambda line: ~line["short"])["run"])).where(F.size("runs") > 0)
     found = settled(found, found=F.filter("found", lambda line: F.array_contains("runs", line["run"])))
-    hits = materialize(spark, found.select("id", "key", F.col("found.at").alias("_drop"), F.aggregate(
-        "found", F.lit(0), lambda total, line: total + line["chars"] + 1).alias("_chars")), "widespread-lines")
-    # Boilerplate stands in a fixed part of all documents, so the list is too long to broadcast. It
-    # is hashed in each partition, which spares a sort of the texts.
-    hits = hits.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_drop", "_chars").hint("shuffle_hash")
-    joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_id"])
-                       & (text_key(docs[text_col]) == hits["_key"]), "left")
-    cut = F.col("_drop").isNotNull() & (F.col("_chars") <= max_removed_share * (F.length(text_col) + 1))
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
-    return joined.withColumn("n_removed_lines", F.when(cut, F.size("_drop")).otherwise(0)).withColumn(
-        text_col, F.when(cut, left).otherwise(F.col(text_col))).select(*docs.columns, "n_removed_lines")
+    hits = materialize(spark, found.select(F.col("id").alias("_id"), F.col("key").alias("text_key"), F.col("found.at").alias("drop"), F.aggregate(
+        "found", F.lit(0), lambda total, line: total + line["chars"] + 1).alias("chars")), "widespread-lines")
+    text = F.col("row")[text_col]
+    cut = F.col("drop").isNotNull() & (F.col("chars") <= max_removed_share * (F.length(text) + 1))
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("drop", i)), "\n")
+    columns = [(F.when(cut, left).otherwise(text) if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != count_col]
+    if count_col:
+        columns.append(F.when(cut, F.size("drop")).otherwise(0).alias(count_col))
+    return among_rows(docs, hits, "left", text_col, id_col).select(*columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatlens.llm.common import text_key, words
+from heatlens.llm.common import among_rows, text_key, words
 from heatlens.session import materialize
 
 BINS = 1 << 16
@@ -96,8 +96,11 @@ def mix_sources(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
 
 
 def take_mix(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often each is to be repeated."""
-    mix = mix_sources(docs, text_col, id_col, **options).groupBy(id_col, "text_key").agg(F.max("copies").alias("_copies"))
-    mix = mix.where("_copies > 0").withColumnsRenamed({id_col: "_id", "text_key": "_key"})
-    joined = docs.drop("copies").join(mix, docs[id_col].eqNullSafe(mix["_id"]) & (text_key(docs[text_col]) == mix["_key"]))
-    return joined.withColumnRenamed("_copies", "copies").drop("_id", "_key")
+    """The documents that the mix takes, with ``copies``, how often each is to be repeated.
+
+    An input column ``copies`` is replaced. Null and blank texts have no words and are not
+    taken. Repeated rows all stay, with the most copies that any of them got.
+    """
+    mix = mix_sources(docs, text_col, id_col, **options).groupBy(F.col(id_col).alias("_id"), "text_key").agg(F.max("copies").alias("copies"))
+    taken = among_rows(docs, mix.where("copies > 0"), "inner", text_col, id_col)
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copies"], "copies")

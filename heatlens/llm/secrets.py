@@ -10,6 +10,8 @@ nearest part of each role on either side, never pairs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +21,14 @@ from pyspark.sql import functions as F
 class Kind:
     """A pattern, its part in a credential, and what a match has to fulfil besides.
 
-    ``role``: identifier, secret or endpoint. ``needs``: the role that has to stand
-    close by; without it every match is a finding.
+    ``role``: identifier, secret or endpoint. ``needs``: the roles that have to stand
+    close by, apart from the match itself; without any, every match is a finding.
     """
 
     name: str
     pattern: str
     role: str
-    needs: str | None = None
+    needs: tuple[str, ...] = ()
     min_value: int = 0
     also: str | None = None
 
@@ -37,11 +39,11 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]{14,}", "identifier"),
     Kind("hex", r"[0-9a-f]{16,}", "secret"),
     Kind("identifier", r"""(?i)\b(?:access_?key_?id|client_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?[a-z0-9_.@-]{3,}""",
-         "identifier", needs="secret"),
-    Kind("value", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}", "secret", needs="identifier",
+         "identifier", needs=("secret",)),
+    Kind("value", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}", "secret", needs=("identifier",),
          also=r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
     Kind("endpoint", r"""\b(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?)://[^\s"'<>]+""",
-         "endpoint", needs="secret"),
+         "endpoint", needs=("identifier", "secret")),
 )
 
 
@@ -85,22 +87,35 @@ def find_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     def among(choose) -> Column:
         return F.col("kind").isin([n for n, k in enumerate(kinds) if choose(k)])
 
+    # A weak candidate gives way to a plain finding that it overlaps.
+    plain = among(lambda k: not k.needs)
     before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
-    groups = {"plain": among(lambda k: not k.needs)} | {
-        role: among(lambda k, role=role: k.role == role) for role in sorted({k.needs for k in kinds if k.needs})}
-    parts = parts.withColumns({f"{g}_before": F.max(F.when(of, F.col("end"))).over(before) for g, of in groups.items()})
-    parts = parts.withColumns({f"{g}_after": F.min(F.when(of, F.col("start"))).over(after) for g, of in groups.items()})
-
-    def close(group: str, most: int) -> Column:
-        return F.coalesce(F.col("start") - F.col(f"{group}_before") <= most, F.lit(False)) | F.coalesce(
-            F.col(f"{group}_after") - F.col("end") <= most, F.lit(False))
+    overlaps = (F.max(F.when(plain, F.col("end"))).over(before) > F.col("start")) | (
+        F.min(F.when(plain, F.col("start"))).over(after) < F.col("end"))
+    parts = parts.withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
+
+    # The nearest parts of each role that end before a candidate starts, or start after it ends. Both
+    # edges of every part are put in order, so a part that overlaps the candidate hides no other.
+    edges = parts.select("row", "id", "kind", "start", "end", "overlaps", F.explode(F.array(
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("opens")), F.struct(F.col("start").alias("at"), F.lit(1).alias("opens")))).alias("edge"))
+    opens, at = F.col("edge.opens") == 1, F.col("edge.at")
+    up_to = Window.partitionBy("row").orderBy("edge.at", "edge.opens").rowsBetween(Window.unboundedPreceding, 0)
+    down_to = Window.partitionBy("row").orderBy(F.desc("edge.at"), F.desc("edge.opens")).rowsBetween(Window.unboundedPreceding, 0)
+    near = {}
+    for role in sorted({role for k in kinds for role in k.needs}):
+        of = among(lambda k, role=role: k.role == role)
+        gap = F.when(opens, at - F.max(F.when(of & ~opens, at)).over(up_to)).otherwise(F.min(F.when(of & opens, at)).over(down_to) - at)
+        near[role] = F.coalesce(gap <= scope, F.lit(False))
+    parts = edges.select("row", "id", "kind", "start", "end", "overlaps", *[near[role].alias(f"near_{role}") for role in near]).groupBy(
+        "row", "id", "kind", "start", "end", "overlaps").agg(*[F.max(f"near_{role}").alias(f"near_{role}") for role in near])
 
     linked = F.lit(False)
-    for role in groups.keys() - {"plain"}:
-        linked = linked | (among(lambda k, role=role: k.needs == role) & close(role, scope))
-    reported = groups["plain"] | (linked & ~close("plain", -1))
+    for n, kind in enumerate(kinds):
+        if kind.needs:
+            linked = linked | ((F.col("kind") == n) & reduce(and_, [F.col(f"near_{role}") for role in kind.needs]))
+    reported = plain | (linked & ~F.col("overlaps"))
     names = F.array(*[F.lit(k.name) for k in kinds])
     span = F.struct("start", F.col("kind").alias("order"), F.get(names, F.col("kind")).alias("kind"), "end",
-                    (~groups["plain"]).alias("linked"))
+                    (~plain).alias("linked"))
     return parts.groupBy("row").agg(F.first("id").alias(id_col), F.sort_array(F.collect_list(F.when(reported, span))).alias("spans")).drop("row")

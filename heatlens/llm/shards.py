@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatlens.llm.common import row_hash
 from heatlens.session import materialize
 
 SAMPLES = 8  # expected in a range of the wanted size
@@ -106,10 +107,9 @@ def assign_shards(docs: DataFrame, shards: int, text_col: str = "text", ranges_p
     result. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    hashed = [f.name for f in docs.schema if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("text_hash"),
-                       F.xxhash64(*hashed).alias("row_hash"), text_size(F.col(text_col)).alias("size"))
+                       row_hash(docs).alias("row_hash"), text_size(F.col(text_col)).alias("size"))
     keys = materialize(spark, rows.select("text_hash", "row_hash", "size"), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 1
     points, ranges = split_points(keys, min(total / (shards * ranges_per_shard), range_bytes))

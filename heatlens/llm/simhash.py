@@ -168,8 +168,8 @@ def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
                          max_distance: int = 3) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest id, null last; of repeated rows, one stays.
 
-    Texts are neither copied nor sorted: groups are found on fingerprints, and a list
-    of the rows to drop is joined with ``docs``.
+    Groups are found on fingerprints, and a list of the rows to drop is merged with
+    ``docs``. Null and blank texts are near duplicates of each other.
     """
     spark, key = docs.sparkSession, text_key(F.col(text_col))
     rows = materialize(spark, docs.select(F.col(id_col).alias("_id"), key.alias("_key"),
@@ -180,5 +180,5 @@ def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
         groups, "fingerprint").select("_id", F.col("_key").alias("text_key"), (order == F.col("first")).alias("first"), (F.col("n") > 1).alias("repeated"),
                                       ).where("repeated or not first"), "near-duplicates")
 
-    repeated = among_rows(docs, judged.where("first and repeated"), "left_semi", text_col, id_col).dropDuplicates([id_col, text_col])
+    repeated = among_rows(docs, judged.where("first and repeated"), "left_semi", text_col, id_col).select("row.*").dropDuplicates([id_col, text_col])
     return without_rows(docs, judged, text_col, id_col).unionByName(repeated)

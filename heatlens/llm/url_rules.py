@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heatlens.llm.common import row_hash
+
 AUTHORITY = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -73,7 +75,7 @@ def match_rules(urls: DataFrame, rules: DataFrame, default: str = "allow", range
 
     columns = urls.columns
     sides = keyed.select(
-        range_of("_key", F.pmod(F.xxhash64("path", url_col), F.lit(1 << 30))).alias("_range"), "_key",
+        range_of("_key", F.pmod(row_hash(urls), F.lit(1 << 30))).alias("_range"), "_key",
         F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_verdict"), *urls.columns,
     ).unionByName(rules.select(
         F.explode(ranges_met("_key")).alias("_range"), "_key", F.lit(0).alias("_kind"),
@@ -89,7 +91,7 @@ def _range_cuts(keyed: DataFrame, ranges: int, per_range: int = 20) -> list[str]
 
     The rows with the smallest hashes are taken, so every run cuts alike.
     """
-    few = keyed.select("_key", F.xxhash64("path", "_key").alias("h")).orderBy("h", "_key").limit(ranges * per_range)
+    few = keyed.select("_key", row_hash(keyed).alias("h")).orderBy("h", "_key").limit(ranges * per_range)
     keys = sorted(r[0] for r in few.select("_key").collect())
     return [keys[i * len(keys) // ranges] for i in range(1, ranges)] if keys else []
 
