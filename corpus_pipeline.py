@@ -8,6 +8,7 @@ under the shared checkpoint folder, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatlens.llm import decontaminate, line_dedup, mixing, quality_rules, simhash
 from heatlens.session import materialize
@@ -15,13 +16,14 @@ from heatlens.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
-    return quality_rules.judge_quality(docs).where("kept").select(docs.columns)
+    """Drops documents that fail the quality rules, null and empty texts among them; all columns stay as they are."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return quality_rules.judge_quality(rows, text_col="row.text").where("kept").select("row.*")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes lines that stand on many sites out of the texts; every document stays."""
-    return line_dedup.remove_widespread_lines(docs).select(docs.columns)
+    return line_dedup.remove_widespread_lines(docs, count_col=None)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatlens.functions.json_fields import COUNTERS, parse_object
@@ -12,7 +12,7 @@ from heatlens.operators.sequence import DEFAULT_ROWS_PER_SPLIT, sequence_columns
 MONOTONE_COUNTERS = tuple(c for c in COUNTERS if c != "watching")
 
 
-def content_digest(value):
+def content_digest(value: Column | str) -> Column:
     """SHA-256 of the message text with its length: equal for equal texts,
     and 48 bytes to shuffle or keep in state instead of the whole text."""
     return F.concat_ws(":", F.length(value).cast("string"), F.sha2(value, 256))
@@ -23,12 +23,13 @@ def duplicate_deliveries(distinct: DataFrame) -> DataFrame:
     value under a larger seq, with the first seq of that content.
 
     Texts are grouped by their SHA-256 digest, so the shuffle moves a
-    digest per record rather than the message text."""
-    w = Window.partitionBy("msg_key", "_digest")
-    x = (distinct.filter(F.col("value").isNotNull())
-         .select("seq", "msg_key", content_digest(F.col("value")).alias("_digest"))
-         .select("seq", F.min("seq").over(w).alias("original_seq")))
-    return x.filter(F.col("seq") > F.col("original_seq"))
+    digest per record rather than the message text. First seqs are partial
+    aggregates, and only repeated contents are joined back, so a message repeated
+    very often is split like any skewed join key."""
+    content = F.concat_ws("/", *map(content_digest, ("msg_key", "value")))
+    x = distinct.filter(F.col("value").isNotNull()).select("seq", content.alias("_content"))
+    first = x.groupBy("_content").agg(F.min("seq").alias("original_seq"), F.max("seq").alias("_last")).where("_last > original_seq")
+    return x.join(first, "_content").where("seq > original_seq").select("seq", "original_seq")
 
 
 def late_snapshots(valid: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:

@@ -7,23 +7,18 @@ from pyspark.sql import functions as F
 
 from heatlens.operators import batches as B
 from heatlens.operators import snapshots as S
-from heatlens.plans.common import MESSAGES, classified_table, scored_table, valid_records
-from heatlens.session import is_coarse, spread
+from heatlens.plans.common import messages, scored_table, valid_records
 from heatlens.sources.tables import read_table
 
 
 def hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: records, distinct messages, valid and rejected, seq range.
 
-    A coarse table is spread over the cores by seq before parsing; copies of
-    a record then share a partition, so they are counted right there on the
-    raw rows and each distinct record is parsed once.  A finely split table
-    is parsed first and counted per (hour, seq) on the narrow rows.
+    Messages are dealt by seq before parsing; copies of a record then share a
+    partition, so they are counted right there on the raw rows and each
+    distinct record is parsed once.
     """
-    raw = read_table(spark, data_dir, MESSAGES).select("seq", "value", "arrival_ts")
-    if not is_coarse(raw, spark):
-        return B.batch_accounting(classified_table(spark, data_dir))
-    per_record = spread(raw, spark, key="seq").groupBy("seq", "value", "arrival_ts").agg(
+    per_record = messages(spark, data_dir, "seq", "value", "arrival_ts").groupBy("seq", "value", "arrival_ts").agg(
         F.count(F.lit(1)).alias("copies"))
     classified = S.classified_messages(per_record).select("seq", "arrival_ts", "copies", "reason")
     return B.batch_accounting_per_record(classified)

@@ -5,33 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatlens.operators import snapshots as S
-from heatlens.session import is_coarse, materialize, spread
+from heatlens.session import materialize
 from heatlens.sources.tables import read_table
 
 MESSAGES = "snapshot_messages"
 
 
 def messages(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """The raw message table (selected columns), spread over the cores."""
+    """The raw message table (selected columns), dealt by seq.
+
+    A table of a few large row groups would be parsed by as many tasks. Copies of a
+    record meet here, so removing them needs no further shuffle. Adaptive execution
+    sizes the partitions.
+    """
     m = read_table(spark, data_dir, MESSAGES)
-    if cols:
-        m = m.select(*cols)
-    return spread(m, spark, key="seq")
+    return (m.select(*cols) if cols else m).repartition("seq")
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid distinct snapshots with raw_heat and arrival_ts, for plans that
-    read them once.
-
-    Copies are removed where it is cheapest: a coarse input is spread over
-    the cores by seq anyway, so its copies are dropped right there, in the
-    same partitions; a finely split input is parsed first and its narrower
-    typed rows are de-duplicated.
-    """
-    raw = read_table(spark, data_dir, MESSAGES).select("seq", "value", "arrival_ts")
-    if is_coarse(raw, spark):
-        return S.valid_rows(S.distinct_records(spread(raw, spark, key="seq")), extra=("arrival_ts",))
-    return S.distinct_records(S.valid_rows(raw, extra=("arrival_ts",)))
+    read them once."""
+    return S.valid_rows(S.distinct_records(messages(spark, data_dir, "seq", "value", "arrival_ts")), extra=("arrival_ts",))
 
 
 def valid_table(spark: SparkSession, data_dir: str) -> DataFrame:

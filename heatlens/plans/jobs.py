@@ -98,10 +98,9 @@ def word_count_to_text(lines: DataFrame, out_path: str) -> DataFrame:
     return files.read_pairs_text(lines.sparkSession, out_path, "word", "count")
 
 
-def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count over the comment lines, written as text files."""
-    out = new_work_dir(spark, "word-count") + "/counts"
-    return word_count_to_text(read_table(spark, data_dir, "comment_lines").select("line"), out)
+def word_count_job(spark: SparkSession, text_path: str) -> DataFrame:
+    """Word count over plain text files, written as text files."""
+    return word_count_to_text(files.read_text_lines(spark, text_path), new_work_dir(spark, "word-count") + "/counts")
 
 
 @dataclass

@@ -129,34 +129,3 @@ def materialize(spark: SparkSession, df, label: str):
     path = new_work_dir(spark, label) + "/data"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def is_coarse(df, spark: SparkSession | None = None) -> bool:
-    """True when ``df`` scans as fewer partitions than the cluster has cores."""
-    spark = spark or df.sparkSession
-    try:
-        return df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
-def spread(df, spark: SparkSession | None = None, key: str | None = None):
-    """Spread a coarse input over all cores before CPU-heavy per-row work.
-
-    A table stored as a few large row groups scans as a few tasks; when the
-    scan has fewer partitions than the cluster has cores, rows are hashed on
-    ``key`` (or dealt round-robin) across ``defaultParallelism`` partitions.
-    Hashing on the key a later de-duplication or aggregation groups by lets
-    that step reuse the partitioning instead of shuffling again.  Inputs
-    already split finer than the cores are left alone, so at scale this adds
-    no shuffle.
-    """
-    spark = spark or df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if parts < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df

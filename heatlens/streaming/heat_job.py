@@ -59,21 +59,12 @@ def record_columns(messages: DataFrame) -> DataFrame:
     return messages.select(*[c for c in ("origin", "seq", "value", "arrival_ts") if c in messages.columns])
 
 
-def spread_stream(messages: DataFrame, partitions: int | None) -> DataFrame:
-    """Hash a stream's records on seq over ``partitions`` before parsing.
-
-    A file source reading a few large files yields one task per file; a
-    Kafka source is already split by topic partition and needs none.
-    """
-    return messages.repartition(partitions, "seq") if partitions else messages
-
-
 def start_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths,
                    available_now: bool = True, processing_time: str | None = None,
-                   notice_rows: int = 10, parse_partitions: int | None = None) -> StreamingQuery:
+                   notice_rows: int = 10) -> StreamingQuery:
     """Start the job over a streaming DataFrame of messages (seq, value,
     arrival_ts), e.g. from Kafka or a folder of Parquet files."""
-    src = spread_stream(record_columns(messages), parse_partitions)
+    src = record_columns(messages)
     classified = S.classified_messages(src)
     scored = score_stream(classified)
     writer = (scored.writeStream
@@ -83,11 +74,9 @@ def start_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths
     return writer.start()
 
 
-def run_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths, notice_rows: int = 10,
-                 parse_partitions: int | None = None) -> None:
+def run_heat_job(spark: SparkSession, messages: DataFrame, paths: HeatJobPaths, notice_rows: int = 10) -> None:
     """Process everything available now, then stop."""
-    q = start_heat_job(spark, messages, paths, available_now=True, notice_rows=notice_rows,
-                       parse_partitions=parse_partitions)
+    q = start_heat_job(spark, messages, paths, available_now=True, notice_rows=notice_rows)
     q.awaitTermination()
     if q.exception():
         raise q.exception()

@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from heatlens.functions.timecols import utc_hour_start, utc_text
 from heatlens.operators import snapshots as S
-from heatlens.streaming.heat_job import record_columns, spread_stream
+from heatlens.streaming.heat_job import record_columns
 from heatlens.streaming.state import score_stream
 
 SCORED_STREAM_COLUMNS = ("seq", "id", "time", "raw_heat", "heat_delta", "decay", "total_heat", "comment_total")
 
 
-def scored_stream(messages: DataFrame, parse_partitions: int | None = None) -> DataFrame:
+def scored_stream(messages: DataFrame) -> DataFrame:
     """One scored row per valid distinct record of a message stream."""
-    src = spread_stream(record_columns(messages), parse_partitions)
+    src = record_columns(messages)
     classified = S.classified_messages(src)
     return score_stream(classified).filter(F.col("kind") == "v")
 
 
-def run_scored_stream(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str,
-                      parse_partitions: int | None = None) -> DataFrame:
+def run_scored_stream(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Append scored rows to Parquet files with the file sink's commit log,
     process what is available, and read the committed result back."""
-    q = (scored_stream(messages, parse_partitions).select(*SCORED_STREAM_COLUMNS, "arrival_ts")
+    q = (scored_stream(messages).select(*SCORED_STREAM_COLUMNS, "arrival_ts")
          .writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -53,10 +52,10 @@ def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str =
 
 
 def run_hour_folder_sink(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                         prefix: str = "batch=", parse_partitions: int | None = None) -> DataFrame:
+                         prefix: str = "batch=") -> DataFrame:
     """Score a message stream and write each arrival hour to its own folder;
     returns all folders read back together."""
-    q = (scored_stream(messages, parse_partitions).writeStream
+    q = (scored_stream(messages).writeStream
          .foreachBatch(lambda df, bid: write_hour_folders(df, bid, root, prefix))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
