@@ -23,6 +23,7 @@ WINDOW = 13  # words compared at once
 BEFORE, AFTER = WINDOW - len(MASKS[0]), WINDOW - 1  # how far a window that holds a hit reaches
 SHORTEST, TOLERANT = 5, 9  # words of an item that can match at all, and despite replacements
 BITMAP = 1 << 17  # numbers of 64 bits
+PIECE = 32
 
 
 def word_codes(text: Column) -> Column:
@@ -31,19 +32,27 @@ def word_codes(text: Column) -> Column:
     return F.transform(words, lambda w: F.hash(w))
 
 
-def _surroundings(rows: DataFrame, codes: str) -> DataFrame:
-    """``rows`` once for each word, with its place ``at`` and the codes around it as ``w[0]`` to ``w[20]``, null beyond the text."""
+def _places(rows: DataFrame, codes: str) -> DataFrame:
+    """``rows`` once for each word, with its place ``at`` and the ``piece`` of the text that holds its surroundings.
+
+    Word ``i`` of a piece has ``BEFORE`` codes ahead of it and ``AFTER`` behind it, null beyond the text.
+    Each new row copies what it goes with, so texts are cut into pieces first.
+    """
     def padding(n: int) -> Column:
         return F.array_repeat(F.lit(None).cast("int"), n)
 
-    padded = settled(rows, _n=F.size(codes), _padded=F.concat(padding(BEFORE), F.col(codes), padding(AFTER)))
-    around = F.arrays_zip(*[F.slice("_padded", i + 1, F.col("_n")).alias(f"w{i}") for i in range(BEFORE + 1 + AFTER)])
-    return padded.select(*[c for c in rows.columns if c != codes], F.posexplode(around).alias("at", "w"))
+    others = [c for c in rows.columns if c != codes]
+    padded = settled(rows, _n=F.size(codes), _padded=F.concat(padding(BEFORE), F.col(codes), padding(AFTER))).where("_n > 0")
+    pieces = F.transform(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(PIECE)), lambda start: F.struct(
+        start.alias("start"), F.slice("_padded", start + 1, PIECE + BEFORE + AFTER).alias("codes")))
+    cut = padded.select(*others, "_n", F.explode(pieces).alias("p")).select(*others, "_n", "p.start", F.col("p.codes").alias("piece"))
+    return cut.select(*others, "start", "piece", F.explode(F.sequence(F.lit(0), F.least(F.lit(PIECE), F.col("_n") - F.col("start")) - 1)).alias("i")
+                      ).withColumn("at", F.col("start") + F.col("i"))
 
 
 def _seeds() -> list[Column]:
     """The hash of the words that each mask picks from the place on."""
-    return [F.xxhash64(F.lit(k), *[F.col("w")[f"w{BEFORE + i}"] for i, c in enumerate(mask) if c == "1"])
+    return [F.xxhash64(F.lit(k), *[F.get("piece", F.col("i") + BEFORE + j) for j, c in enumerate(mask) if c == "1"])
             for k, mask in enumerate(MASKS)]
 
 
@@ -75,15 +84,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     items = materialize(spark, benchmark.select(F.col(item_col).alias("item"), word_codes(F.col(item_text_col)).alias("codes"))
                         .distinct().where(F.size("codes") >= SHORTEST).withColumn("item_key", F.xxhash64("codes")), "benchmark")
     fits = [F.when(F.col("at") + len(mask) <= F.col("n"), seed) for mask, seed in zip(MASKS, _seeds())]
-    seeds = materialize(spark, _surroundings(items.select("item_key", F.size("codes").alias("n"), "codes"), "codes").select(
+    seeds = materialize(spark, _places(items.select("item_key", F.size("codes").alias("n"), "codes"), "codes").select(
         "item_key", F.col("at").alias("item_at"), F.explode(F.array(*fits)).alias("seed")).where("seed IS NOT NULL").distinct(), "benchmark-seeds")
 
     bitmap = _bitmap(seeds)
-    known = [F.getbit(F.get(bitmap, a[0]), a[1]) + F.getbit(F.get(bitmap, b[0]), b[1]) == 2 for a, b in map(_bits, _seeds())]
-    found = _surroundings(docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
-                                      word_codes(F.col(text_col)).alias("codes")), "codes").where(known[0] | known[1] | known[2])
-    hits = found.select("id", "text_key", F.array(*[F.col("w")[f"w{i}"] for i in range(BEFORE + 1 + AFTER)]).alias("around"),
-                        F.explode(F.array(*_seeds())).alias("seed")).join(seeds, "seed")
+    places = _places(docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
+                                 word_codes(F.col(text_col)).alias("codes")), "codes")
+    # One row a hash keeps the condition short enough for the JVM to compile it.
+    hashed = places.select("id", "text_key", "piece", "i", F.explode(F.array(*_seeds())).alias("seed"))
+    for number, bit in _bits(F.col("seed")):
+        hashed = hashed.where(F.getbit(F.get(bitmap, number), bit) == 1)
+    hits = hashed.select("id", "text_key", F.slice("piece", F.col("i") + 1, BEFORE + 1 + AFTER).alias("around"), "seed").join(seeds, "seed")
     pairs = hits.join(items, "item_key")
 
     first = F.greatest(F.col("item_at") - BEFORE, F.lit(0))
