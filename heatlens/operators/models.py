@@ -52,24 +52,31 @@ def heat_forecast(valid: DataFrame, titles: DataFrame, holdout_hours: int = 72)
     the naive forecast (no change), and score every title's latest hour.
 
     Returns (predictions, metrics).  Predictions: id, in_catalogue, hour
-    start, current raw heat and predicted raw heat 24 hours ahead.
+    start, current raw heat and predicted raw heat 24 hours ahead, which is
+    null while the history is too short to learn from.
     """
     feats = forecast_features(hourly_snapshots(valid))
     labelled = feats.filter(F.col("label").isNotNull())
-    cutoff = labelled.agg(F.max("hour")).first()[0] - holdout_hours
+    first, last = labelled.agg(F.min("hour"), F.max("hour")).first()
+    cutoff = (last or 0) - holdout_hours
+    model = None
     # A label lies up to 24 hours after its row, and none may come from the held-out hours.
-    train = _vectors(labelled.filter(F.col("hour") <= cutoff - 24))
-    test = _vectors(labelled.filter(F.col("hour") > cutoff))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
-                             solver="normal").fit(train)
-    scored = model.transform(test)
-    err = scored.agg(
+    if first is not None and first <= cutoff - 24:
+        model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
+                                 solver="normal").fit(_vectors(labelled.filter(F.col("hour") <= cutoff - 24)))
+
+    def forecast(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("prediction", F.lit(None).cast("double"))
+        return model.transform(_vectors(rows))
+
+    err = forecast(labelled.filter(F.col("hour") > cutoff)).agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.col("raw_heat") - F.col("label")) ** 2)).alias("naive_rmse"),
         F.count(F.lit(1)).alias("test_rows")).first().asDict()
     latest_hour = Window.partitionBy("id").orderBy(F.col("hour").desc())
     latest = feats.withColumn("_r", F.row_number().over(latest_hour)).filter(F.col("_r") == 1).drop("_r")
-    preds = model.transform(_vectors(latest))
+    preds = forecast(latest)
     known = titles.select(F.col("title_id").alias("id"), F.lit(True).alias("in_catalogue"))
     out = (preds.join(known, "id", "left")
            .select("id", F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"),
@@ -83,12 +90,16 @@ def engagement_profiles(valid: DataFrame, k: int = 4, seed: int = 7, max_iter: i
                         tol: float = 1e-6) -> tuple[DataFrame, dict]:
     """Cluster titles by the mix of their counters in their latest snapshot
     (each counter's share of the total), iterating k-means until the centers
-    move less than ``tol``.  Returns (assignments, summary)."""
+    move less than ``tol``.  Returns (assignments, summary); without snapshots
+    there are no assignments."""
     last = F.max_by(F.struct(*COUNTERS), F.struct("time", "seq"))
     latest = valid.groupBy("id").agg(last.alias("_s")).select("id", "_s.*")
     total = sum((F.greatest(F.col(c), F.lit(0)) for c in COUNTERS[1:]), F.greatest(F.col(COUNTERS[0]), F.lit(0)))
     shares = latest.select("id", *[(F.greatest(F.col(c), F.lit(0)) / F.greatest(total, F.lit(1))).alias(c)
                                    for c in COUNTERS])
+    if valid.isEmpty():
+        return (shares.select("id", F.lit(None).cast("int").alias("cluster"), *COUNTERS),
+                {"iterations": 0, "cluster_sizes": [], "training_cost": 0.0})
     vec = VectorAssembler(inputCols=list(COUNTERS), outputCol="features").transform(shares)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
     out = model.transform(vec).select("id", F.col("prediction").alias("cluster"), *COUNTERS)

@@ -40,3 +40,25 @@ def test_injected_spike_is_flagged(spark):
     flagged = M.trending_anomalies(S.valid_rows(msgs, extra=("arrival_ts",))).collect()
     hours = {int(r.hour_start.timestamp() - base) // 3600 for r in flagged}
     assert hours == {30}
+
+
+def test_no_snapshots_give_no_forecasts_and_no_profiles(spark):
+    valid = S.valid_rows(spark.createDataFrame([], MESSAGE_SCHEMA), extra=("arrival_ts",))
+    preds, metrics = M.heat_forecast(valid, spark.createDataFrame([("X",)], "title_id string"))
+    assert preds.collect() == [] and metrics["test_rows"] == 0
+    profiles, summary = M.engagement_profiles(valid)
+    assert profiles.collect() == [] and summary["cluster_sizes"] == []
+
+
+def test_short_history_gives_titles_without_a_forecast(spark):
+    # Made-up snapshots: two hours are too few to learn from.
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for h in range(2):
+        d = {"id": "X", "time": int(base.timestamp()) + h * 3600, "awaiting": 5 + h, "watching": 0, "seen": 0,
+             "short_comment_count": 0, "comment_count": 0, "comment_reply_count": 0,
+             "comment_usefulness_count": 0, "comment_share_count": 0, "comment_collect_count": 0}
+        rows.append((h + 1, "t", 0, h + 1, "X", json.dumps(d), base + dt.timedelta(hours=h)))
+    valid = S.valid_rows(spark.createDataFrame(rows, MESSAGE_SCHEMA), extra=("arrival_ts",))
+    preds, _ = M.heat_forecast(valid, spark.createDataFrame([("X",)], "title_id string"))
+    assert [(r.id, r.in_catalogue, r.predicted_raw_heat_24h) for r in preds.collect()] == [("X", True, None)]
