@@ -58,11 +58,11 @@ def heat_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_heat_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the key-value table with all its batches into one partition of
     current rows; returns them with the batch that wrote each."""
-    work = new_work_dir(spark, "heat-store")
-    history = KeyValueStore(spark, f"{work}/history")
-    history.initialize(read_table(spark, data_dir, "heat_store").select("row_key", "json"))
-    history.restore(read_table(spark, data_dir, "heat_store_batches"))
-    return history.compact_to(f"{work}/current").last_writes()
+    store = KeyValueStore(spark, new_work_dir(spark, "heat-store") + "/table")
+    store.initialize(read_table(spark, data_dir, "heat_store").select("row_key", "json"))
+    store.restore(read_table(spark, data_dir, "heat_store_batches"))
+    store.compact()
+    return store.last_writes()
 
 
 def message_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ with dynamic partition overwrite.  Writing a batch id again replaces only
 that partition, so a replayed micro-batch leaves the table as it was.  The
 current table takes, per row key, the row of the highest batch.
 
-Compacting writes that result as the starting rows of a new table, and the
-scoring job goes on there.  Each row keeps the number of the batch that wrote
+Compacting writes that result as the starting rows of the table's next
+version, a folder ``version=<n>``, and retires the version before with all its
+batches.  Reads and writes go to the newest complete version, so a scoring job
+goes on with the same path.  Each row keeps the number of the batch that wrote
 it (``written_in``), so an old batch that runs again doesn't overrule it.
 """
 
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatlens.session import folder_names, path_exists
+
 INITIAL_BATCH = -1
 SCHEMA = "row_key string, json string, written_in long, batch long"
 
@@ -25,14 +29,23 @@ class KeyValueStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _write(self, records: DataFrame, batch_id: int) -> None:
+    def version(self) -> int:
+        """The newest version whose starting rows are complete; 0 before the first compaction."""
+        names = [n for n in folder_names(self.spark, self.path) if n.startswith("version=")]
+        return next((v for v in sorted((int(n.removeprefix("version=")) for n in names), reverse=True)
+                     if path_exists(self.spark, f"{self._folder(v)}/batch={INITIAL_BATCH}")), 0)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _write(self, records: DataFrame, batch_id: int, version: int | None = None) -> None:
         written_in = F.col("batch_id") if "batch_id" in records.columns else F.lit(None)
         self._write_batches(records.select("row_key", "json", written_in.cast("long").alias("written_in"),
-                                           F.lit(int(batch_id)).alias("batch")).hint("rebalance"))
+                                           F.lit(int(batch_id)).alias("batch")).hint("rebalance"), version)
 
-    def _write_batches(self, rows: DataFrame) -> None:
+    def _write_batches(self, rows: DataFrame, version: int | None = None) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.path))
+         .partitionBy("batch").parquet(self._folder(self.version() if version is None else version)))
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table with existing rows (one per row key), and the
@@ -51,7 +64,7 @@ class KeyValueStore:
         self._write(records, batch_id)
 
     def history(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMA).parquet(self.path)
+        return self.spark.read.schema(SCHEMA).parquet(self._folder(self.version()))
 
     def current(self) -> DataFrame:
         """One row per row key: its most recent write."""
@@ -64,9 +77,10 @@ class KeyValueStore:
         batch_id = F.when(F.col("last.by") != INITIAL_BATCH, F.col("last.by")).alias("batch_id")
         return self.history().groupBy("row_key").agg(last.alias("last")).select("row_key", "last.json", batch_id)
 
-    def compact_to(self, path: str) -> "KeyValueStore":
-        """Write the current rows as the starting rows of a new table at
-        ``path``, so reads no longer scan every batch's partition."""
-        fresh = KeyValueStore(self.spark, path)
-        fresh.initialize(self.last_writes())
-        return fresh
+    def compact(self) -> None:
+        """Replace all batches by one partition of current rows.
+
+        Run it between two micro-batches: what is written meanwhile is retired
+        unread.  Retired files stay, for readers that are still on them, and may be
+        deleted after that.  Compacting again changes nothing."""
+        self._write(self.last_writes(), INITIAL_BATCH, self.version() + 1)

@@ -55,9 +55,21 @@ def test_store_compaction_keeps_current_rows(spark):
     s = KeyValueStore(spark, f"{work}/a")
     s.initialize(spark.createDataFrame([("k1", "x"), ("k2", "y")], "row_key string, json string"))
     s.upsert(spark.createDataFrame([("k1", "z")], "row_key string, json string"), 0)
-    c = s.compact_to(f"{work}/b")
-    assert dict(map(tuple, c.current().collect())) == {"k1": "z", "k2": "y"}
-    assert {r.batch for r in c.history().select("batch").distinct().collect()} == {-1}
+    s.compact()
+    assert dict(map(tuple, s.current().collect())) == {"k1": "z", "k2": "y"}
+    assert {r.batch for r in s.history().select("batch").distinct().collect()} == {-1}
+
+
+def test_unfinished_compaction_is_not_read(spark):
+    path = new_work_dir(spark, "t-compact-stopped") + "/a"
+    s = KeyValueStore(spark, path)
+    s.initialize(spark.createDataFrame([("k1", "x")], "row_key string, json string"))
+    spark.range(0).write.parquet(f"{path}/version=1")  # what a job leaves that stopped before its rows were in place
+    assert s.version() == 0
+    assert dict(map(tuple, s.current().collect())) == {"k1": "x"}
+    s.compact()
+    assert s.version() == 1
+    assert dict(map(tuple, s.current().collect())) == {"k1": "x"}
 
 
 def test_writing_goes_on_after_compaction(spark):
@@ -69,12 +81,14 @@ def test_writing_goes_on_after_compaction(spark):
     s.initialize(rows(("k0", "start"), ("k1", "start")))
     s.upsert(rows(("k1", "b4"), ("k2", "b4")), 4)
     s.upsert(rows(("k1", None)), 5)
-    c = s.compact_to(f"{work}/b")
+    s.compact()
+    c = KeyValueStore(spark, f"{work}/a")  # as a restarted job opens it
     want = {("k0", "start", None), ("k1", None, 5), ("k2", "b4", 4)}
     assert set(map(tuple, c.last_writes().collect())) == want
     c.upsert(rows(("k1", "b4"), ("k2", "b4")), 4)  # an old batch runs again
     assert set(map(tuple, c.last_writes().collect())) == want
-    assert set(map(tuple, c.compact_to(f"{work}/c").last_writes().collect())) == want
+    c.compact()
+    assert set(map(tuple, c.last_writes().collect())) == want
     c.upsert(rows(("k1", "b6")), 6)
     assert dict(map(tuple, c.current().collect())) == {"k0": "start", "k1": "b6", "k2": "b4"}
 
