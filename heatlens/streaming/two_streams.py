@@ -21,7 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from heatlens.operators import snapshots as S
 
 HOUR = 3600
-PARTS = 4  # a title's hour is gathered in this many states, so that a busy title is no single task
+PARTS = 4  # a title's hour is gathered in this many buckets, so that a busy title is no single task
+BUCKETS = 256  # states that titles are dealt over: a micro-batch costs a call for each, however many titles it touches
 FAR_FUTURE = "2900-01-01 00:00:00+00:00"
 
 
@@ -40,32 +41,35 @@ def _valid(messages: DataFrame, disorder: str) -> DataFrame:
     return S.valid_rows(rows, extra=("arrival_ts",))
 
 
-HOUR_STATE = "seqs array<long>, users array<long>, tags long, last array<long>"
-HOUR_ROWS = "closes long, id string, seq long, messages long, last array<long>, tags long, taggers long"
-
-
-def _gather_hour(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Collects one part of a title's hour, and gives it out when the hour has closed. Late messages pass through."""
-    closes, title = int(key[0]), key[1]
-    seqs, users, tags, last = state.getOption or ([], [], 0, [])
-    if state.hasTimedOut:
-        yield pd.DataFrame([(closes, title, None, len(seqs), list(last) or None, tags, len(users))], columns=_names(HOUR_ROWS))
-        state.remove()
+# Rows of the hours that are still open, by column.
+OPEN = {"closes": "int64", "id": "object", "is_tag": "bool", "seq": "int64", "time": "int64", "raw_heat": "int64", "user_id": "Int64"}
+HOUR_STATE = ("closes array<long>, id array<string>, is_tag array<boolean>, seq array<long>, time array<long>, "
+              "raw_heat array<long>, user_id array<long>")
+HOUR_ROWS = "closes long, id string, time long, seq long, raw_heat long, messages long, tags long, taggers long"
+
+
+def _gather_hours(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Collects the hours of one bucket, and gives out those that have closed. Late messages pass through."""
+    held = pd.DataFrame(dict(zip(OPEN, state.getOption or [[]] * len(OPEN)))).astype(OPEN)
+    rows = pd.concat([held, *(frame[list(OPEN)].astype(OPEN) for frame in (() if state.hasTimedOut else frames))], ignore_index=True)
+    late = rows["closes"] == 0
+    if late.any():
+        yield rows[late].assign(messages=1, tags=0, taggers=0)[_names(HOUR_ROWS)]
+    closed = ~late & (rows["closes"] < state.getCurrentWatermarkMs())
+    if closed.any():
+        done, title = rows[closed], ["closes", "id"]
+        messages = done[~done["is_tag"]].sort_values(["time", "seq"])
+        last = messages.drop_duplicates(title, keep="last").set_index(title)[["time", "seq", "raw_heat"]].astype("Int64")
+        tags = done[done["is_tag"]].groupby(title)["user_id"]
+        counts = pd.concat([messages.groupby(title)["seq"].nunique().rename("messages"), tags.size().rename("tags"),
+                            tags.nunique().rename("taggers")], axis=1).fillna(0).astype("int64")
+        yield counts.join(last).reset_index()[_names(HOUR_ROWS)]
+    rows = rows[~late & ~closed]
+    if rows.empty:
+        state.remove() if state.exists else None
         return
-    seqs, users = set(seqs), set(users)
-    for rows in frames:
-        messages = rows[~rows["is_tag"]]
-        if closes == 0:
-            yield pd.DataFrame({"closes": 0, "id": title, "seq": messages["seq"], "messages": 1, "last": list(
-                map(list, zip(messages["time"], messages["seq"], messages["raw_heat"]))), "tags": 0, "taggers": 0})
-            continue
-        seqs.update(messages["seq"].tolist())
-        last = max([tuple(last), *zip(messages["time"].tolist(), messages["seq"].tolist(), messages["raw_heat"].tolist())])
-        users.update(rows.loc[rows["is_tag"], "user_id"].tolist())
-        tags += len(rows) - len(messages)
-    if closes:
-        state.update((list(seqs), list(users), tags, list(last)))
-        state.setTimeoutTimestamp(closes)
+    state.update(tuple(rows[name].tolist() for name in OPEN))
+    state.setTimeoutTimestamp(int(rows["closes"].min()))
 
 
 def closed_hours(messages: DataFrame, tags: DataFrame, grace_seconds: int = HOUR, disorder: str = "0 seconds") -> DataFrame:
@@ -79,28 +83,31 @@ def closed_hours(messages: DataFrame, tags: DataFrame, grace_seconds: int = HOUR
     def closes(seconds):
         return (F.floor(seconds / HOUR) * HOUR + HOUR + grace_seconds) * 1000
 
+    def bucket(title, row):
+        return F.pmod(F.xxhash64(title, F.pmod(F.xxhash64(row), F.lit(PARTS))), F.lit(BUCKETS)).alias("bucket")
+
     valid = _valid(messages, disorder).withColumn("closes", closes(F.col("time")))
     on_time = F.unix_millis("arrival_ts") < F.col("closes")
     snapshots = valid.select(
-        F.when(on_time, F.col("closes")).otherwise(0).alias("closes"), "id", F.pmod(F.xxhash64("seq"), F.lit(PARTS)).alias("part"),
+        F.when(on_time, F.col("closes")).otherwise(0).alias("closes"), "id", bucket("id", "seq"),
         F.col("arrival_ts").alias("at"), F.lit(False).alias("is_tag"), "seq", "time", "raw_heat", F.lit(0).cast("long").alias("user_id"))
     none = F.lit(0).cast("long")
     made = tags.withWatermark("tagged_at", disorder).where(F.col("tagged_at") < FAR_FUTURE).select(
-        closes(F.unix_seconds("tagged_at")).alias("closes"), F.col("title_id").alias("id"), F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).alias("part"),
+        closes(F.unix_seconds("tagged_at")).alias("closes"), F.col("title_id").alias("id"), bucket("title_id", "user_id"),
         F.col("tagged_at").alias("at"), F.lit(True).alias("is_tag"), none.alias("seq"), none.alias("time"), none.alias("raw_heat"), "user_id")
-    return snapshots.union(made).groupBy("closes", "id", "part").applyInPandasWithState(
-        _gather_hour, HOUR_ROWS, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return snapshots.union(made).groupBy("bucket").applyInPandasWithState(
+        _gather_hours, HOUR_ROWS, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def write_closed_hours(batch: DataFrame, batch_id: int, path: str, grace_seconds: int = HOUR) -> None:
     """Publish the hours that a micro-batch closed in ``hours``, one row a title, and its late messages in ``late``."""
     batch.persist()
-    last = F.max(F.struct(F.get("last", F.lit(0)), F.get("last", F.lit(1)), F.get("last", F.lit(2)).alias("raw_heat")))["raw_heat"]
+    last = F.max(F.struct("time", "seq", "raw_heat"))["raw_heat"]
     hours = batch.where("closes > 0").groupBy("closes", "id").agg(
         F.sum("messages").alias("messages"), last.alias("raw_heat"), F.sum("tags").alias("tags"), F.sum("taggers").alias("taggers"))
     hours.select(F.timestamp_millis(F.col("closes") - (HOUR + grace_seconds) * 1000).alias("hour_start"), "id", "messages", "raw_heat",
                  "tags", "taggers").write.mode("overwrite").parquet(f"{path}/hours/batch={batch_id}")
-    batch.where("closes = 0").select("seq", "id", F.get("last", F.lit(0)).alias("time"), F.get("last", F.lit(2)).alias("raw_heat")).dropDuplicates(
+    batch.where("closes = 0").select("seq", "id", "time", "raw_heat").dropDuplicates(
         ["seq"]).write.mode("overwrite").parquet(f"{path}/late/batch={batch_id}")
     batch.unpersist()
 
