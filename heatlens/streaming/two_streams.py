@@ -9,7 +9,7 @@ a tag until all messages before it are in.
 from __future__ import annotations
 
 import sys
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -112,8 +112,8 @@ def write_closed_hours(batch: DataFrame, batch_id: int, path: str, grace_seconds
     batch.unpersist()
 
 
-TAG_STATE = ("arrivals array<long>, seqs array<long>, heats array<long>, "
-             "tag_ids array<long>, moments array<long>, users array<string>, tags array<string>")
+TAG_STATE = ("message_titles array<string>, arrivals array<long>, seqs array<long>, heats array<long>, "
+             "tag_titles array<string>, tag_ids array<long>, moments array<long>, users array<string>, tags array<string>")
 TAG_ROWS = "tag_id long, title_id string, user_id string, tag string, tagged_us long, seq long, raw_heat long"
 
 
@@ -139,34 +139,40 @@ def newest_before(messages: list[tuple], moments: list[int], reach: int) -> list
 
 def _match_tags(reach: int):
     def match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = state.getOption or [[]] * 7
-        messages, waiting = list(zip(*held[:3])), list(zip(*held[3:]))
+        held = state.getOption or [[]] * 9
+        messages, waiting = defaultdict(list), defaultdict(list)  # by title
+        for title, *message in zip(*held[:4]):
+            messages[title].append(tuple(message))
+        for title, *tag in zip(*held[4:]):
+            waiting[title].append(tuple(tag))
         for rows in frames if not state.hasTimedOut else ():
             new = rows[~rows["is_tag"]]
-            messages += zip(new["at_us"].tolist(), new["seq"].tolist(), new["raw_heat"].tolist())
+            for title, *message in zip(new["id"], new["at_us"].tolist(), new["seq"].tolist(), new["raw_heat"].tolist()):
+                messages[title].append(tuple(message))
             new = rows[rows["is_tag"]]
-            waiting += zip(new["tag_id"].tolist(), new["at_us"].tolist(), new["user_id"], new["tag"])
-        messages.sort()
-        waiting.sort(key=lambda tag: tag[1])
+            for title, *tag in zip(new["id"], new["tag_id"].tolist(), new["at_us"].tolist(), new["user_id"], new["tag"]):
+                waiting[title].append(tuple(tag))
         now = state.getCurrentWatermarkMs() * 1000  # all messages before are in
-        ready = [tag for tag in waiting if tag[1] < now]
-        waiting = waiting[len(ready):]
-        if ready:
-            found = newest_before(messages, [tag[1] for tag in ready], reach)
-            yield pd.DataFrame([(tag_id, key[0], user, tag, us, *best) for (tag_id, us, user, tag), best in zip(ready, found)],
-                               columns=_names(TAG_ROWS)).astype({"seq": "Int64", "raw_heat": "Int64"})
-        kept, largest = [], -1
-        for message in reversed(messages):  # of settled messages only those can match that no later one outdoes
-            if message[0] >= now or (message[0] > now - reach and message[1] > largest):
-                kept.append(message)
-            if message[0] < now:
-                largest = max(largest, message[1])
-        kept.reverse()
-        if not kept and not waiting:
+        matched, kept, left = [], [], []
+        for title in messages.keys() | waiting.keys():
+            known, tags = sorted(messages[title]), sorted(waiting[title], key=lambda tag: tag[1])
+            ready = [tag for tag in tags if tag[1] < now]
+            left += [(title, *tag) for tag in tags[len(ready):]]
+            found = newest_before(known, [tag[1] for tag in ready], reach)
+            matched += [(tag_id, title, user, tag, us, *best) for (tag_id, us, user, tag), best in zip(ready, found)]
+            largest = -1
+            for message in reversed(known):  # of settled messages only those can match that no later one outdoes
+                if message[0] >= now or (message[0] > now - reach and message[1] > largest):
+                    kept.append((title, *message))
+                if message[0] < now:
+                    largest = max(largest, message[1])
+        if matched:
+            yield pd.DataFrame(matched, columns=_names(TAG_ROWS)).astype({"seq": "Int64", "raw_heat": "Int64"})
+        if not kept and not left:
             state.remove() if state.exists else None
             return
-        state.update((*(map(list, zip(*kept)) if kept else ([], [], [])), *(map(list, zip(*waiting)) if waiting else ([], [], [], []))))
-        next_us = waiting[0][1] if waiting else kept[-1][0] + reach
+        state.update((*(map(list, zip(*kept)) if kept else [[]] * 4), *(map(list, zip(*left)) if left else [[]] * 5)))
+        next_us = min([tag[2] for tag in left] + [message[1] + reach for message in kept])
         state.setTimeoutTimestamp(max(next_us // 1000, now // 1000) + 1)
     return match
 
@@ -185,7 +191,8 @@ def tags_with_heat(tags: DataFrame, messages: DataFrame, reach_seconds: int = 24
     made = tags.withWatermark("tagged_at", disorder).where(F.col("tagged_at") < FAR_FUTURE).select(
         F.col("title_id").alias("id"), F.col("tagged_at").alias("at"), F.unix_micros("tagged_at").alias("at_us"), F.lit(True).alias("is_tag"),
         none.alias("seq"), none.alias("raw_heat"), "tag_id", F.col("user_id").cast("string"), "tag")
-    found = snapshots.union(made).groupBy("id").applyInPandasWithState(
+    rows = snapshots.union(made).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)))
+    found = rows.groupBy("bucket").applyInPandasWithState(
         _match_tags(reach_seconds * 1_000_000), TAG_ROWS, TAG_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("tag_id", "title_id", F.col("user_id").cast("long"), "tag", F.timestamp_micros("tagged_us").alias("tagged_at"), "seq", "raw_heat")
 

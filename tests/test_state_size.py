@@ -31,3 +31,8 @@ def most_states(stream, checkpoint):
 def test_states_of_closed_hours(spark):
     work, messages, tags = streams_of_many_titles(spark)
     assert 0 < most_states(two_streams.closed_hours(messages, tags), f"{work}/ck") <= two_streams.BUCKETS < TITLES
+
+
+def test_states_of_tags_with_heat(spark):
+    work, messages, tags = streams_of_many_titles(spark)
+    assert 0 < most_states(two_streams.tags_with_heat(tags, messages), f"{work}/ck") <= two_streams.BUCKETS < TITLES
