@@ -8,14 +8,15 @@ origin: records of several topic partitions number their seqs apart, and a
 record is a replay only if its own partition has passed it.  The state never
 expires, because resetting it would restart an old title's decay at 1.
 
-The Python function only orders one title's rows of one micro-batch by seq
-and attaches ``prev_raw_heat`` and ``first_time``; every formula is then
-applied as the same Column expressions the table path uses.
+Titles are dealt over a fixed number of hash buckets, and each bucket's state
+holds its titles.  So a micro-batch costs one call per bucket, however many
+titles it touches.  The Python function only orders a bucket's rows by title
+and seq and attaches ``prev_raw_heat`` and ``first_time``; every formula is
+then applied as the same Column expressions the table path uses.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
 
@@ -28,18 +29,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from heatlens.functions import heat as H
 
+# One entry per title and origin; a title's first time and last raw heat stand in each of its entries.
+HELD = {"id": "object", "origin": "object", "seq": "Int64", "first_time": "Int64", "raw_heat": "Int64"}
 STATE_SCHEMA = T.StructType([
-    T.StructField("first_time", T.LongType()),
-    T.StructField("last_raw_heat", T.LongType()),
-    T.StructField("last_seqs", T.StringType()),  # JSON: origin to seq
-])
+    T.StructField(name, T.ArrayType(T.StringType() if kind == "object" else T.LongType())) for name, kind in HELD.items()])
 
 # Columns carried through the state function; ``kind`` is 'v' for a valid
-# snapshot keyed by its id and 'r' for a rejected record, spread over
-# REJECT_BUCKETS keys by a hash of its origin and seq and never given state.
+# snapshot and 'r' for a rejected record, spread over REJECT_BUCKETS keys by a
+# hash of its origin and seq and never given state.
 REJECT_BUCKETS = 32
+TITLE_BUCKETS = 256
 CARRIED = (
-    ("kind", T.StringType()), ("key", T.StringType()), ("origin", T.StringType()), ("seq", T.LongType()),
+    ("kind", T.StringType()), ("origin", T.StringType()), ("seq", T.LongType()),
     ("arrival_ts", T.TimestampType()), ("value", T.StringType()), ("reason", T.StringType()),
     ("id", T.StringType()), ("time", T.LongType()), ("title", T.StringType()), ("score", T.StringType()),
     ("awaiting", T.LongType()), ("watching", T.LongType()), ("seen", T.LongType()),
@@ -54,32 +55,29 @@ _COLS = [f.name for f in OUTPUT_SCHEMA.fields]
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if rows.empty:
-        return
-    several = (rows["origin"] != "").any()
-    rows = rows.sort_values(["arrival_ts", "origin", "seq"] if several else "seq", kind="stable")
-    copies = rows.duplicated(["origin", "seq"])
-    if copies.any():
-        rows = rows[~copies]
-    if rows["kind"].iat[0] != "v":
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(["origin", "seq"])
+    if key[0] != "v":
         none = pd.array([None] * len(rows), dtype="Int64")
         yield rows.assign(prev_raw_heat=none, first_time=none, turn=none)[_COLS]
         return
-    if state.exists:
-        first_time, last_raw, seen = state.get
-        seen = json.loads(seen)
-        rows = rows[rows["seq"] > rows["origin"].map(lambda origin: seen.get(origin, -2 ** 63))]
-        if rows.empty:
-            return
-    else:
-        first_time, last_raw, seen = int(rows["time"].iat[0]), None, {}
-    raw = rows["raw_heat"].to_numpy()
-    prev = pd.array([last_raw] + raw[:-1].tolist(), dtype="Int64")
-    rows = rows.assign(prev_raw_heat=prev, first_time=first_time, turn=range(len(rows)))
-    seen |= {origin: int(seq) for origin, seq in rows.groupby("origin")["seq"].max().items()}
-    state.update((int(first_time), int(raw[-1]), json.dumps(seen)))
+    held = pd.DataFrame(dict(zip(HELD, state.getOption or [[]] * len(HELD)))).astype(HELD)
+    passed = rows[["id", "origin"]].merge(held, "left", ["id", "origin"])["seq"]
+    rows = rows[(rows["seq"].array > passed.array).fillna(True)]
+    if rows.empty:
+        return
+    several = (rows["origin"] != "").any()
+    rows = rows.sort_values(["id", "arrival_ts", "origin", "seq"] if several else ["id", "seq"])
+    known = held.drop_duplicates("id").set_index("id")
+    titles = rows.astype({"time": "Int64", "raw_heat": "Int64"}).groupby("id", sort=False)
+    rows = rows.assign(
+        prev_raw_heat=titles["raw_heat"].shift().fillna(rows["id"].map(known["raw_heat"])),
+        first_time=rows["id"].map(known["first_time"]).fillna(titles["time"].transform("first")),
+        turn=titles.cumcount())
+    entries = pd.concat([held, rows[list(HELD)].astype(HELD)])
+    latest = entries.groupby(["id", "origin"], sort=False)["seq"].max().reset_index()
+    ends = entries.drop_duplicates("id", keep="last").set_index("id")
+    latest = latest.join(ends[["first_time", "raw_heat"]], on="id")
+    state.update(tuple(latest[name].tolist() for name in HELD))
     yield rows[_COLS]
 
 
@@ -109,7 +107,8 @@ def score_stream(classified: DataFrame) -> DataFrame:
     order across micro-batches; within a micro-batch any order is fine.
     """
     keyed = keyed_for_state(classified)
-    out = keyed.groupBy("kind", "key").applyInPandasWithState(
+    bucket = F.when(F.col("kind") == "v", F.pmod(F.xxhash64("key"), F.lit(TITLE_BUCKETS))).otherwise(F.col("key").cast("long"))
+    out = keyed.withColumn("bucket", bucket).drop("key").groupBy("kind", "bucket").applyInPandasWithState(
         _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return finish_scores(out)
 

@@ -4,7 +4,8 @@ import datetime as dt
 
 from heatlens.session import new_work_dir
 from heatlens.sources.tables import MESSAGE_SCHEMA
-from heatlens.streaming import two_streams
+from heatlens.streaming import state, two_streams
+from heatlens.streaming.scored_stream import scored_stream
 from tests.helpers import BASE, messages_df, snapshot
 
 TITLES = 600
@@ -28,6 +29,11 @@ def most_states(stream, checkpoint):
     return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
 
 
+def test_states_of_scoring(spark):
+    work, messages, _ = streams_of_many_titles(spark)
+    assert 0 < most_states(scored_stream(messages), f"{work}/ck") <= state.TITLE_BUCKETS < TITLES
+
+
 def test_states_of_closed_hours(spark):
     work, messages, tags = streams_of_many_titles(spark)
     assert 0 < most_states(two_streams.closed_hours(messages, tags), f"{work}/ck") <= two_streams.BUCKETS < TITLES
