@@ -41,14 +41,18 @@ def write_hour_folders(batch: DataFrame, batch_id: int, root: str, prefix: str =
             .withColumn("_hour", F.translate(F.substring(utc_text(F.col("batch_start")), 1, 13), " ", "T"))
             .withColumn("_part", F.lit(int(batch_id))))
     col = prefix[:-1]
+    # Finding the ranges reads the rows once more, so they are kept: scoring them twice would cost as much again.
+    rows = (rows.withColumnRenamed("_hour", col)
+            .select("batch_start", "seq", "id", "raw_heat", "total_heat", col, "_part").persist())
     # Range-partitioned on (hour, seq): each task holds a contiguous run of
     # hours, so a replay spanning many hours writes about one file per hour,
     # while one busy hour is still cut into balanced slices.
-    (rows.withColumnRenamed("_hour", col)
-     .select("batch_start", "seq", "id", "raw_heat", "total_heat", col, "_part")
-     .repartitionByRange("batch_start", "seq")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(col, "_part").parquet(root))
+    try:
+        (rows.repartitionByRange("batch_start", "seq")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(col, "_part").parquet(root))
+    finally:
+        rows.unpersist()
 
 
 def run_hour_folder_sink(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from heatlens.session import new_work_dir
 from heatlens.sources.tables import MESSAGE_SCHEMA
 from heatlens.streaming import state, two_streams
-from heatlens.streaming.scored_stream import scored_stream
+from heatlens.streaming.scored_stream import scored_stream, write_hour_folders
 from tests.helpers import BASE, messages_df, snapshot
 
 TITLES = 600
@@ -42,3 +44,18 @@ def test_states_of_closed_hours(spark):
 def test_states_of_tags_with_heat(spark):
     work, messages, tags = streams_of_many_titles(spark)
     assert 0 < most_states(two_streams.tags_with_heat(tags, messages), f"{work}/ck") <= two_streams.BUCKETS < TITLES
+
+
+def test_hour_folders_take_each_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(seq):
+        seen.add(1)
+        return seq
+
+    at = F.timestamp_seconds(F.lit(BASE) + F.col("id") * 60)
+    batch = spark.range(500).select(F.udf(count, "long")("id").alias("seq"), F.lit("A").alias("id"), at.alias("arrival_ts"),
+                                    F.col("id").alias("raw_heat"), F.lit(1.0).alias("total_heat"))
+    root = new_work_dir(spark, "t-hours")
+    write_hour_folders(batch, 0, root)
+    assert spark.read.parquet(root).count() == seen.value == 500
