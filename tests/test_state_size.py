@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from heatlens.operators.snapshots import scored_snapshots
 from heatlens.session import new_work_dir
 from heatlens.sources.tables import MESSAGE_SCHEMA
 from heatlens.streaming import state, two_streams
-from heatlens.streaming.scored_stream import scored_stream, write_hour_folders
+from heatlens.streaming.replay import replay
+from heatlens.streaming.scored_stream import run_scored_stream, scored_stream, write_hour_folders
 from tests.helpers import BASE, messages_df, snapshot
 
 TITLES = 600
@@ -59,3 +61,14 @@ def test_hour_folders_take_each_row_once(spark):
     root = new_work_dir(spark, "t-hours")
     write_hour_folders(batch, 0, root)
     assert spark.read.parquet(root).count() == seen.value == 500
+
+
+def test_titles_of_one_bucket_go_on_after_a_restart(spark):
+    """Made-up messages, two for each of many titles; the second ones arrive after the query has stopped."""
+    work = new_work_dir(spark, "t-restart")
+    table = messages_df(spark, [(n, snapshot(f"title {n % TITLES}", n, [n] * 9), 1) for n in range(2 * TITLES)])
+    replay([(table, F.col("seq"))], f"{work}/in", lambda stream: run_scored_stream(spark, stream, f"{work}/out", f"{work}/ck"), steps=2)
+    columns = ["seq", "id", "raw_heat", "heat_delta", F.round("decay", 9)]
+    got, want = spark.read.parquet(f"{work}/out").select(columns), scored_snapshots(table).select(columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.where("heat_delta > 0").count() == TITLES
