@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,18 @@ from heatlens.streaming.state import score_stream
 SCORED_STREAM_COLUMNS = ("seq", "id", "time", "raw_heat", "heat_delta", "decay", "total_heat", "comment_total")
 
 
-def scored_stream(messages: DataFrame) -> DataFrame:
-    """One scored row per valid distinct record of a message stream."""
+def scored_stream(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One scored row per valid distinct record of a message stream, with the
+    message's ``columns`` (default: all)."""
     src = record_columns(messages)
-    classified = S.classified_messages(src)
-    return score_stream(classified).filter(F.col("kind") == "v")
+    valid = S.classified_messages(src).filter(F.col("reason").isNull())
+    return score_stream(valid, columns)
 
 
 def run_scored_stream(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Append scored rows to Parquet files with the file sink's commit log,
     process what is available, and read the committed result back."""
-    q = (scored_stream(messages).select(*SCORED_STREAM_COLUMNS, "arrival_ts")
+    q = (scored_stream(messages, SCORED_STREAM_COLUMNS).select(*SCORED_STREAM_COLUMNS, "arrival_ts")
          .writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -59,7 +62,7 @@ def run_hour_folder_sink(spark: SparkSession, messages: DataFrame, root: str, ch
                          prefix: str = "batch=") -> DataFrame:
     """Score a message stream and write each arrival hour to its own folder;
     returns all folders read back together."""
-    q = (scored_stream(messages).writeStream
+    q = (scored_stream(messages, SCORED_STREAM_COLUMNS).writeStream
          .foreachBatch(lambda df, bid: write_hour_folders(df, bid, root, prefix))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

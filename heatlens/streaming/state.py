@@ -18,7 +18,7 @@ then applied as the same Column expressions the table path uses.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -51,14 +51,17 @@ OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in CARRIED] + [
     T.StructField("first_time", T.LongType()),
     T.StructField("turn", T.LongType()),  # place in the title's order within the micro-batch
 ])
-_COLS = [f.name for f in OUTPUT_SCHEMA.fields]
+ADDED = ("prev_raw_heat", "first_time", "turn")
+# What puts a bucket's rows in order and scores them; only these columns are gathered into one frame.
+ORDERED_BY = ["id", "origin", "seq", "arrival_ts", "time", "raw_heat"]
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(["origin", "seq"])
+    parts = list(batches)
+    rows = pd.concat([part[ORDERED_BY] for part in parts], ignore_index=True).drop_duplicates(["origin", "seq"])
     if key[0] != "v":
         none = pd.array([None] * len(rows), dtype="Int64")
-        yield rows.assign(prev_raw_heat=none, first_time=none, turn=none)[_COLS]
+        yield from _with_columns(parts, rows.assign(prev_raw_heat=none, first_time=none, turn=none))
         return
     held = pd.DataFrame(dict(zip(HELD, state.getOption or [[]] * len(HELD)))).astype(HELD)
     passed = rows[["id", "origin"]].merge(held, "left", ["id", "origin"])["seq"]
@@ -78,7 +81,18 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     ends = entries.drop_duplicates("id", keep="last").set_index("id")
     latest = latest.join(ends[["first_time", "raw_heat"]], on="id")
     state.update(tuple(latest[name].tolist() for name in HELD))
-    yield rows[_COLS]
+    yield from _with_columns(parts, rows)
+
+
+def _with_columns(parts: list[pd.DataFrame], rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The scored ``rows``, numbered as they came in ``parts``, with all their columns, one part at a time."""
+    added, start = rows[list(ADDED)].sort_index(), 0
+    for part in parts:
+        chosen = added.loc[start:start + len(part) - 1]
+        if len(chosen):
+            carried = part[[name for name, _ in CARRIED if name in part]].iloc[chosen.index - start]
+            yield carried.assign(**{name: chosen[name].array for name in ADDED})
+        start += len(part)
 
 
 def keyed_for_state(classified: DataFrame) -> DataFrame:
@@ -98,18 +112,23 @@ def keyed_for_state(classified: DataFrame) -> DataFrame:
     )
 
 
-def score_stream(classified: DataFrame) -> DataFrame:
+def score_stream(classified: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Score a stream of classified messages with per-title state.
 
     One output row per distinct record: valid rows carry raw_heat,
     heat_delta, decay, total_heat and comment_total; rejected rows pass
     through with their reason.  Rows of a title and origin must arrive in seq
     order across micro-batches; within a micro-batch any order is fine.
+    ``columns`` names the message columns that are wanted besides those that
+    scoring needs (default: all), so that Python workers hold no others.
     """
     keyed = keyed_for_state(classified)
+    if columns is not None:
+        keyed = keyed.select("key", *[name for name, _ in CARRIED if name == "kind" or name in ORDERED_BY or name in columns])
+    schema = T.StructType([f for f in OUTPUT_SCHEMA if f.name in keyed.columns or f.name in ADDED])
     bucket = F.when(F.col("kind") == "v", F.pmod(F.xxhash64("key"), F.lit(TITLE_BUCKETS))).otherwise(F.col("key").cast("long"))
     out = keyed.withColumn("bucket", bucket).drop("key").groupBy("kind", "bucket").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _advance, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return finish_scores(out)
 
 

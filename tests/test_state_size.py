@@ -1,7 +1,9 @@
 """Streams keep one state per bucket of titles, so a micro-batch costs the same few calls however many titles it has."""
 
 import datetime as dt
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from heatlens.operators.snapshots import scored_snapshots
@@ -72,3 +74,23 @@ def test_titles_of_one_bucket_go_on_after_a_restart(spark):
     got, want = spark.read.parquet(f"{work}/out").select(columns), scored_snapshots(table).select(columns)
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.where("heat_delta > 0").count() == TITLES
+
+
+def test_busy_title_is_scored_part_by_part():
+    """Made-up rows of one title, in parts that interleave; no output frame is larger than a part."""
+    parts = [pd.DataFrame({"kind": "v", "bucket": 1, "origin": "", "seq": range(n, 1000, 10), "arrival_ts": pd.Timestamp(BASE, unit="s"),
+                           "id": "A", "time": range(n, 1000, 10), "title": [f"name {i}" for i in range(n, 1000, 10)],
+                           "raw_heat": range(n, 1000, 10)}) for n in (3, 0, 9, 1, 2, 8, 5, 4, 7, 6, 3)]
+    held = []
+    got = list(state._advance(("v", 1), iter(parts), SimpleNamespace(getOption=None, update=held.append)))
+    assert [len(part) for part in got] == [100] * 10
+    rows = pd.concat(got).sort_values("seq")
+    assert rows["title"].tolist() == [f"name {i}" for i in range(1000)]
+    assert rows["prev_raw_heat"].tolist()[1:] == rows["turn"].tolist()[:-1] == list(range(999))
+    assert set(rows["first_time"]) == {0} and held == [(["A"], [""], [999], [0], [999])]
+
+
+def test_python_gets_only_the_wanted_columns(spark):
+    _, messages, _ = streams_of_many_titles(spark)
+    assert "title" in scored_stream(messages).columns
+    assert not {"title", "value", "watching"} & set(scored_stream(messages, ["comment_total"]).columns)
