@@ -41,7 +41,9 @@ def heat_stream_job(spark: SparkSession, data_dir: str, steps: int | None = None
 
 
 def heat_stream_resume(spark: SparkSession, data_dir: str, stops: int = 3) -> DataFrame:
-    """The streaming upsert job stopped ``stops`` times and restarted from its checkpoint."""
+    """The streaming upsert job stopped ``stops`` times and restarted from its checkpoint.
+
+    A large table makes it stop more often, since the steps between are of bounded size."""
     return heat_stream_job(spark, data_dir, steps=stops + 1)
 
 

@@ -25,6 +25,21 @@ def test_steps_bound_what_a_stream_reads_at_once(spark):
     assert max(n for _, n in sizes) <= 150 and sizes == sorted(sizes)
 
 
+def test_few_stops_do_not_make_large_steps_and_the_table_is_read_once(spark):
+    seen, sizes = spark.sparkContext.accumulator(0), []
+
+    def count(n):
+        seen.add(1)
+        return n
+
+    table = spark.range(1000).withColumn("text", F.udf(count, "long").asNondeterministic()("id"))
+    work = new_work_dir(spark, "t-stops")
+    replay([(table, F.col("id"))], f"{work}/in", lambda stream: stream.writeStream.foreachBatch(
+        lambda df, n: sizes.append(df.count())).option("checkpointLocation", f"{work}/ck").trigger(
+        availableNow=True).start().awaitTermination(), steps=2, rows_per_step=200)
+    assert len(sizes) == 5 and sum(sizes) == seen.value == 1000 and max(sizes) <= 250
+
+
 def test_the_store_is_the_same_after_one_and_many_steps(spark, tiny):
     assert rows_of(streams.heat_stream_job(spark, tiny, steps=20)) == rows_of(streams.heat_stream_job(spark, tiny, steps=1))
 
